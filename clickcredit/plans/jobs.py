@@ -392,3 +392,134 @@ def click_conversion_feed(spark: SparkSession, root: str) -> DataFrame:
 def order_conversion_feed(spark: SparkSession, root: str) -> DataFrame:
     """The order feed with order number, product and price."""
     return _feed(spark, root, "cv")
+
+
+# --- runs, exports and storage ---------------------------------------------
+
+def _typed_logs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: _typed(spark, root, name) for name in LOGS}
+
+
+def _lookups(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return _table(spark, root, "ip_ranges"), _table(spark, root, "geo_names")
+
+
+def hourly_conversion_run(spark: SparkSession, root: str) -> DataFrame:
+    """All four feeds of one delivery hour, stored by hour and kind and read back."""
+    from . import runs
+    logs = _typed_logs(spark, root)
+    ip_ranges, geo_names = _lookups(spark, root)
+    out = runs.work_folder(spark, "hourly")
+    stored = runs.run_hours(spark, logs, _rules(spark, root), ip_ranges, geo_names,
+                            [DEFAULT_HOUR], f"{out}/feeds", f"{out}/rules")
+    return stored.select(*feeds.RUN_COLUMNS)
+
+
+def conversion_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly run over a week of delivery hours in one job, stored by hour and read back."""
+    from . import runs
+    logs = _typed_logs(spark, root)
+    ip_ranges, geo_names = _lookups(spark, root)
+    out = runs.work_folder(spark, "backfill")
+    hours = periods.hours_between(*BACKFILL_RANGE)
+    stored = runs.run_hours(spark, logs, _rules(spark, root), ip_ranges, geo_names,
+                            hours, f"{out}/feeds", f"{out}/rules")
+    return stored.select("dt", "hr", *feeds.RUN_COLUMNS)
+
+
+def conversion_feed_tsv(spark: SparkSession, root: str) -> DataFrame:
+    """The page-view feed written as headerless TSV, read back as lines."""
+    from ..sources.sinks import write_feed_tsv
+    from . import runs
+    out = runs.work_folder(spark, "feed-tsv")
+    write_feed_tsv(pv_conversion_feed(spark, root), f"{out}/pv", f"{out}/staging", feeds.FEED_COLUMNS)
+    return spark.read.text(f"{out}/pv").select(F.col("value").alias("line"))
+
+
+def _hour_run_rows(spark: SparkSession, root: str) -> DataFrame:
+    logs = _typed_logs(spark, root)
+    ip_ranges, geo_names = _lookups(spark, root)
+    dt, hr = DEFAULT_HOUR
+    hour_logs = {k: (v if k == "touches" else periods.select_hour(v, dt, hr)) for k, v in logs.items()}
+    return feeds.all_feeds(hour_logs["pageviews"], hour_logs["site_clicks"], hour_logs["order_events"],
+                           hour_logs["touches"], _rules(spark, root), ip_ranges, geo_names, visit_scope=None)
+
+
+def _export_hour(spark: SparkSession, root: str) -> str:
+    from . import runs
+    out = runs.work_folder(spark, "export")
+    dt, hr = DEFAULT_HOUR
+    runs.export_hour(_hour_run_rows(spark, root), f"{out}/files", f"{out}/staging", dt, hr)
+    return f"{out}/files"
+
+
+def feed_export(spark: SparkSession, root: str) -> DataFrame:
+    """One hour's four feeds exported as gzip files '<day>/<code>_1_<HH>.gz', read back by line."""
+    from ..sources.sinks import read_exported
+    return read_exported(spark, _export_hour(spark, root))
+
+
+def export_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Size and MD5 of every file the hourly export wrote."""
+    from ..sources.sinks import export_manifest as manifest
+    return manifest(spark, _export_hour(spark, root))
+
+
+def advertiser_feed_export(spark: SparkSession, root: str) -> DataFrame:
+    """A day's feeds split into one gzip per kind and advertiser bucket, each with an MD5 file."""
+    from ..sources.sinks import read_exported
+    from . import runs
+    logs = _typed_logs(spark, root)
+    ip_ranges, geo_names = _lookups(spark, root)
+    out = runs.work_folder(spark, "by-advertiser")
+    hours = periods.hours_between(*BACKFILL_RANGE)
+    day_rows = runs.backfill_rows(logs, _rules(spark, root), ip_ranges, geo_names, hours) \
+                   .filter(F.col("conv_date").startswith("2024-05-15"))
+    runs.export_by_advertiser(day_rows, _table(spark, root, "known_advertisers"), "20240515",
+                              f"{out}/files", f"{out}/staging")
+    return read_exported(spark, f"{out}/files")
+
+
+def ingest_touch_hour(spark: SparkSession, root: str) -> DataFrame:
+    """One delivered hour of ad clicks loaded into the stored touch table, read back."""
+    from ..sources.sinks import ingest_touches
+    from . import runs
+    out = runs.work_folder(spark, "touch-table")
+    dt, hr = DEFAULT_HOUR
+    hour_rows = periods.select_hour(_typed(spark, root, "touches"), dt, hr)
+    return ingest_touches(hour_rows, f"{out}/touches", [(dt, hr)]).filter(
+        (F.col("dt") == dt) & (F.col("hr") == hr))
+
+
+def touch_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Touches kept by a 30-day retention, refused if shorter than the longest lookback."""
+    as_of, days = RETENTION
+    longest = rules.longest_lookback(_rules(spark, root))
+    return periods.retain_touches(_table(spark, root, "touches"), as_of, days, longest)
+
+
+def read_or_empty_period(spark: SparkSession, root: str) -> DataFrame:
+    """Typed page views of the requested folders; an absent folder adds nothing."""
+    wanted = [("20240515", 10), ("20240720", 3)]
+    pv = _typed(spark, root, "pageviews")
+    cond = F.lit(False)
+    for dt, hr in wanted:
+        cond = cond | ((F.col("dt") == dt) & (F.col("hr") == hr))
+    return pv.filter(cond)
+
+
+def rule_snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Active rules stored as a new versioned snapshot, with the quarantine beside it."""
+    from . import runs
+    out = runs.work_folder(spark, "rule-snapshots")
+    return runs.refresh_rules(spark, _rules(spark, root), f"{out}", "snapshot-0001")
+
+
+def restate_late_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Event hours a late ad click can change; each is recomputed and replaced."""
+    from . import runs
+    logs = _typed_logs(spark, root)
+    ip_ranges, geo_names = _lookups(spark, root)
+    out = runs.work_folder(spark, "restate")
+    return runs.restate(spark, logs, _rules(spark, root), ip_ranges, geo_names,
+                        f"{out}/feeds", f"{out}/rules")

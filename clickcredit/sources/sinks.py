@@ -11,7 +11,10 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Sequence
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,10 @@ from ..operators.broadcast import checked_broadcast
 
 GZIP = "gzip"
 
+# The per-file digest functions run in Python workers; ship them by value so
+# executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark._jvm
@@ -207,25 +214,78 @@ def write_md5_files(spark: SparkSession, root: str, pattern: str = "*.gz") -> Da
     return digests
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                       requested: Iterable[tuple], fmt: str = "parquet") -> None:
-    """Overwrite exactly the ``requested`` partitions of a stored table.
+def _leaf_folders(spark: SparkSession, root: str, depth: int) -> set[tuple[str, ...]]:
+    """Partition values of the leaf folders ``c1=v1/.../cN=vN`` under ``root``."""
+    fs, hroot = _jvm_fs(spark, root)
+    if not fs.exists(hroot):
+        return set()
+    glob = spark._jvm.org.apache.hadoop.fs.Path(root + "/*" * depth)
+    found = set()
+    for status in fs.globStatus(glob) or []:
+        if not status.isDirectory():
+            continue
+        parts, p = [], status.getPath()
+        for _ in range(depth):
+            parts.append(p.getName())
+            p = p.getParent()
+        values = tuple(_unescape(x.split("=", 1)[1]) for x in reversed(parts) if "=" in x)
+        if len(values) == depth:
+            found.add(values)
+    return found
 
-    Partitions the result has rows for are replaced by a dynamic overwrite;
-    requested partitions without rows are overwritten with no rows, so stale
-    output never survives a rerun. Other partitions are untouched.
+
+def _unescape(value: str) -> str:
+    from urllib.parse import unquote
+    return unquote(value)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
+                       requested: Iterable[tuple], fmt: str = "parquet") -> DataFrame:
+    """Overwrite exactly the ``requested`` partitions of a stored table; returns the table.
+
+    The result is computed once and kept on the executors' disks while the
+    partitions it has rows for are replaced by a dynamic overwrite; requested
+    partitions that came out empty are then overwritten with no rows, so
+    stale output never survives a rerun. Other partitions are untouched. A
+    rebalance by the partition columns lets adaptive execution split a large
+    partition over several tasks and pack small ones together.
     """
+    from pyspark import StorageLevel
+    from pyspark.sql import types as T
     spark = df.sparkSession
-    requested = [tuple(r) for r in requested]
-    present = {tuple(r) for r in df.select(*partition_by).distinct().collect()}
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).format(fmt).save(path))
-    data_cols = [c for c in df.columns if c not in partition_by]
-    empty = spark.createDataFrame([], df.select(*data_cols).schema)
+    schema = df.schema
+    rows = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        present = {tuple(str(v) for v in r) for r in rows.select(*partition_by).distinct().collect()}
+        if present:
+            (rows.hint("rebalance", *partition_by).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).format(fmt).save(path))
+    finally:
+        rows.unpersist()
+    empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name not in partition_by]))
     for values in requested:
-        if values in present:
+        key = tuple(str(v) for v in values)
+        if key in present:
             continue
         leaf = "/".join(f"{c}={_escape(str(v))}" for c, v in zip(partition_by, values))
         fs, hleaf = _jvm_fs(spark, f"{path}/{leaf}")
         if fs.exists(hleaf):
             empty.write.mode("overwrite").format(fmt).save(f"{path}/{leaf}")
+    return read_stored(spark, path, schema, fmt)
+
+
+def read_stored(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """A stored partitioned table read with its own schema (partition types kept)."""
+    fs, hpath = _jvm_fs(spark, path)
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(path)
+
+
+def ingest_touches(typed: DataFrame, table: str, hours: Iterable[tuple[str, int]]) -> DataFrame:
+    """Load typed ad clicks into the touch table partitioned by dt and hr.
+
+    Exactly the given hours are replaced (an empty hour still replaces its
+    partition), so reloading an hour is idempotent and other hours stay.
+    """
+    return replace_partitions(typed, table, ["dt", "hr"], hours)

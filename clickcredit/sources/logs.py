@@ -17,24 +17,9 @@ from ..functions.numbers import parse_decimal
 from ..functions.times import parse_log_time
 from .schemas import LOG_COLUMNS, TIME_COLUMNS, raw_log_schema
 
-# A value no log field holds, so that empty fields stay empty strings.
-_NO_NULL_TOKEN = "\u0000\u0001"
-
-TSV_READ_OPTIONS = {
-    "sep": "\t",
-    "header": "false",
-    "quote": "",
-    "escape": "",
-    "comment": "",
-    "mode": "PERMISSIVE",
-    "multiLine": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": _NO_NULL_TOKEN,
-    "emptyValue": "",
-    "enforceSchema": "true",
-    "encoding": "UTF-8",
-}
+# Delivery folder of a file, read from its path.
+_DT_IN_PATH = r"/dt=([^/]+)/"
+_HR_IN_PATH = r"/hr=([0-9]+)/"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -42,18 +27,33 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def split_tsv(kind: str, lines: DataFrame) -> DataFrame:
+    """Positional text columns of headerless TSV lines (a ``value`` column).
+
+    Fields are split on every tab; a short row gets nulls for its missing
+    fields, an empty field stays an empty string, and extra fields are
+    ignored. dt and hr come from the file's delivery folder.
+    """
+    fields = F.split(F.col("value"), "\t", -1)
+    cols = [F.get(fields, i).alias(c) for i, c in enumerate(LOG_COLUMNS[kind])]
+    path = F.input_file_name()
+    dt = F.regexp_extract(path, _DT_IN_PATH, 1)
+    hr = F.regexp_extract(path, _HR_IN_PATH, 1)
+    return lines.select(*cols, F.when(dt != "", dt).alias("dt"),
+                        F.when(hr != "", hr).try_cast("int").alias("hr"))
+
+
 def read_log_text(spark: SparkSession, kind: str, paths: str | Iterable[str],
                   base_path: str | None = None) -> DataFrame:
     """Raw text rows of a log read from TSV files, with the folder's dt and hr.
 
-    ``paths`` may be folders or globs (brace globs work). ``base_path`` is the
-    log root holding the ``dt=`` folders, so that dt and hr come from the path.
+    ``paths`` may be folders or globs (brace globs work); ``base_path`` is
+    accepted for symmetry with partitioned scans and is not needed, since the
+    folder is read from each file's path.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    reader = spark.read.schema(raw_log_schema(kind)).options(**TSV_READ_OPTIONS)
-    if base_path:
-        reader = reader.option("basePath", base_path)
-    return reader.csv(paths).select(*LOG_COLUMNS[kind], "dt", "hr")
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
+    return split_tsv(kind, lines)
 
 
 def typed_log(kind: str, raw: DataFrame) -> DataFrame:

@@ -153,13 +153,14 @@ def read_exported(spark: SparkSession, root: str, pattern: str = "*.gz") -> Data
     """Lines of exported gzip files under ``root`` with their path relative to it."""
     df = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
           .text(root).withColumn("_path", F.input_file_name()))
-    prefix_len = len(_qualified(spark, root)) + 2
-    return df.select(F.substring("_path", prefix_len, 1 << 20).alias("file"), F.col("value").alias("line"))
+    return df.select(_relative(spark, root, "_path").alias("file"), F.col("value").alias("line"))
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    fs, hpath = _jvm_fs(spark, path)
-    return fs.makeQualified(hpath).toString().rstrip("/")
+def _relative(spark: SparkSession, root: str, col: str):
+    """A file URI column made relative to ``root`` (whatever the scheme spelling)."""
+    fs, hpath = _jvm_fs(spark, root)
+    root_path = fs.makeQualified(hpath).toUri().getPath().rstrip("/")
+    return F.regexp_replace(F.col(col), "^.*?\\Q" + root_path + "\\E/", "")
 
 
 def _md5_of_files(batches):
@@ -170,7 +171,7 @@ def _md5_of_files(batches):
         for path in pdf["path"]:
             filesystem, inner = pafs.FileSystem.from_uri(path)
             h = hashlib.md5()
-            with filesystem.open_input_stream(inner) as stream:
+            with filesystem.open_input_stream(inner, compression=None) as stream:
                 while True:
                     chunk = stream.read(1 << 22)
                     if not chunk:
@@ -193,9 +194,8 @@ def file_digests(spark: SparkSession, root: str, pattern: str = "*.gz") -> DataF
 
 def export_manifest(spark: SparkSession, root: str, pattern: str = "*.gz") -> DataFrame:
     """file (relative to ``root``), bytes and md5 of every exported file."""
-    prefix_len = len(_qualified(spark, root)) + 2
     return file_digests(spark, root, pattern).select(
-        F.substring("path", prefix_len, 1 << 20).alias("file"), "bytes", "md5")
+        _relative(spark, root, "path").alias("file"), "bytes", "md5")
 
 
 def _write_md5_files(batches):
@@ -203,7 +203,7 @@ def _write_md5_files(batches):
     for pdf in batches:
         for path, digest in zip(pdf["path"], pdf["md5"]):
             filesystem, inner = pafs.FileSystem.from_uri(path + ".md5")
-            with filesystem.open_output_stream(inner) as out:
+            with filesystem.open_output_stream(inner, compression=None) as out:
                 out.write(digest.encode("ascii"))
         yield pdf
 

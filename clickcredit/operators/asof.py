@@ -17,6 +17,13 @@ landing in one task, the sort is split by time slice (a day by default):
    latest touch of all earlier slices; it is tiny next to the logs.
 3. The latest second is then joined back to the touch rows on
    (advertiser, visitor, second), which fans out ties.
+
+When the caller will keep only touches at most ``within_days`` calendar days
+before the conversion (the feeds keep one day), step 2 is not needed: each
+touch time is offered to its own day and the next ``within_days`` days, so one
+window pass per (advertiser, visitor, day) finds every touch that can still
+earn credit. A conversion whose latest touch is older finds none here, and the
+lookback would have dropped it anyway.
 """
 
 from __future__ import annotations
@@ -40,12 +47,18 @@ def _not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def latest_touch_second(events: DataFrame, touches: DataFrame, *, keys: Sequence[str] = KEYS,
                         conv_ts: str = "conv_ts", visit_ts: str = "visit_ts",
-                        slice_unit: str = "day", out: str = "visit_ts") -> DataFrame:
+                        slice_unit: str = "day", out: str = "visit_ts",
+                        within_days: int | None = None) -> DataFrame:
     """Events with ``out``, the latest touch time strictly before ``conv_ts``.
 
     Events with a null key or time, or without an earlier touch, are dropped.
-    Rows keep all event columns; repeated events stay repeated.
+    Rows keep all event columns; repeated events stay repeated. With
+    ``within_days`` only touches that many calendar days back or fewer are
+    considered (the caller applies the same lookback afterwards).
     """
+    if within_days is not None:
+        return _latest_within_days(events, touches, keys=list(keys), conv_ts=conv_ts,
+                                   visit_ts=visit_ts, out=out, days=within_days)
     keys = list(keys)
     ev = _not_null(events, [*keys, conv_ts])
     tk = _not_null(touches.select(*keys, visit_ts), [*keys, visit_ts])
@@ -61,7 +74,9 @@ def latest_touch_second(events: DataFrame, touches: DataFrame, *, keys: Sequence
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     touch_time = F.when(F.col("_is_touch") == 1, F.col("_t"))
     both = both.withColumn("_in_slice", F.max(touch_time).over(in_slice))
-    summary = both.groupBy(*keys, "_slice").agg(F.max(touch_time).alias("_slice_max"))
+    # The slice maximum is taken from the running maximum itself, so both
+    # branches share the window's input shuffle instead of recomputing it.
+    summary = both.groupBy(*keys, "_slice").agg(F.max("_in_slice").alias("_slice_max"))
     earlier = (Window.partitionBy(*keys).orderBy("_slice")
                .rowsBetween(Window.unboundedPreceding, -1))
     prior = summary.select(*keys, "_slice", F.max("_slice_max").over(earlier).alias("_before"))
@@ -70,9 +85,30 @@ def latest_touch_second(events: DataFrame, touches: DataFrame, *, keys: Sequence
     return (convs.select("_row.*", last.alias(out)).filter(F.col(out).isNotNull()))
 
 
+def _latest_within_days(events: DataFrame, touches: DataFrame, *, keys: list[str], conv_ts: str,
+                        visit_ts: str, out: str, days: int) -> DataFrame:
+    ev = _not_null(events, [*keys, conv_ts])
+    tk = _not_null(touches.select(*keys, visit_ts), [*keys, visit_ts])
+    payload = F.struct(*[F.col(c) for c in ev.columns])
+    conv_side = ev.select(*keys, F.to_date(conv_ts).alias("_slice"), F.col(conv_ts).alias("_t"),
+                          F.lit(0).alias("_is_touch"), payload.alias("_row"))
+    row_type = conv_side.schema["_row"].dataType
+    offsets = F.sequence(F.lit(0), F.lit(int(days)))
+    touch_side = tk.select(*keys, F.explode(F.transform(offsets, lambda i: F.date_add(F.to_date(visit_ts), i)))
+                           .alias("_slice"), F.col(visit_ts).alias("_t"), F.lit(1).alias("_is_touch"),
+                           F.lit(None).cast(row_type).alias("_row"))
+    in_slice = (Window.partitionBy(*keys, "_slice").orderBy("_t", "_is_touch")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    touch_time = F.when(F.col("_is_touch") == 1, F.col("_t"))
+    both = conv_side.unionByName(touch_side).withColumn("_last", F.max(touch_time).over(in_slice))
+    return (both.filter((F.col("_is_touch") == 0) & F.col("_last").isNotNull())
+            .select("_row.*", F.col("_last").alias(out)))
+
+
 def last_touch(events: DataFrame, touches: DataFrame, *, ties: str = "all",
                keys: Sequence[str] = KEYS, conv_ts: str = "conv_ts", visit_ts: str = "visit_ts",
-               slice_unit: str = "day", tie_order: Sequence[str] | None = None) -> DataFrame:
+               slice_unit: str = "day", tie_order: Sequence[str] | None = None,
+               within_days: int | None = None) -> DataFrame:
     """Events joined to their last touches.
 
     ``touches`` must carry ``keys``, ``visit_ts`` and touch columns whose names
@@ -81,8 +117,8 @@ def last_touch(events: DataFrame, touches: DataFrame, *, ties: str = "all",
     keeps the touch greatest by ``tie_order`` (binary text, null lowest).
     """
     keys = list(keys)
-    credited = latest_touch_second(events, touches, keys=keys, conv_ts=conv_ts,
-                                   visit_ts=visit_ts, slice_unit=slice_unit, out=visit_ts)
+    credited = latest_touch_second(events, touches, keys=keys, conv_ts=conv_ts, visit_ts=visit_ts,
+                                   slice_unit=slice_unit, out=visit_ts, within_days=within_days)
     tk = _not_null(touches, [*keys, visit_ts])
     rest = [c for c in tk.columns if c not in (*keys, visit_ts)]
     if ties == "one":

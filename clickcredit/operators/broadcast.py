@@ -1,8 +1,11 @@
 """Size-checked broadcasts.
 
-A lookup is broadcast only after its row count is measured and found under a
-limit; above it the join is left to a shuffle (sort-merge) join, so a lookup
-that grows never runs the driver or the executors out of memory.
+A lookup is broadcast only when the optimizer's size estimate of its plan
+(file sizes for stored tables, carried through filters and aggregates) is
+under a limit; above it, or when no estimate exists (a database read), the
+join is left to the planner, which shuffles both sides (adaptive execution
+may still switch to a broadcast once the real size is measured). The check
+runs no job.
 """
 
 from __future__ import annotations
@@ -10,12 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows under which a lookup is broadcast. Rules, place names and IP blocks are
-# a few thousand rows; ten times the largest expected is still a few MB.
-DEFAULT_BROADCAST_ROWS = 200_000
+# Estimated bytes under which a lookup is broadcast. Rules, place names and
+# IP blocks are well under 1 MB; the limit leaves room for a hundredfold growth.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` as is."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a DataFrame's plan, in bytes."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def checked_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df`` as is."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df

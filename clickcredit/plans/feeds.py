@@ -41,6 +41,10 @@ _EVENT_COLUMNS = {
 # Touch columns renamed so they never clash with event columns.
 _TOUCH_RENAMES = {"ip": "touch_ip", "ua": "touch_ua", "location": "touch_location",
                   "dt": "touch_dt", "hr": "touch_hr"}
+# Lookbacks up to this many days are attributed in one window pass by offering
+# each touch to the following days; longer or per-rule lookbacks use the
+# two-level search.
+SHORT_LOOKBACK_DAYS = 3
 # Touch order used to keep one touch when several share the latest second.
 TOUCH_TIE_ORDER = ["iid", "touch_ip", "touch_ua", "ref", "lp", "touch_location", "keyword"]
 
@@ -56,11 +60,24 @@ def touch_side(touches: DataFrame, keep_folder: bool = False) -> DataFrame:
     return t
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over at least the cluster's parallelism before regex matching.
+
+    Large logs arrive in many files and already scan in many tasks, so this
+    changes nothing at scale; a log stored in a few large row groups would
+    otherwise match its URLs on a few cores.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def matched_events(events: DataFrame, source: str, rules: DataFrame, kinds: Sequence[str],
                    match: str = "first", rule_scope: str = "advertiser") -> DataFrame:
     """Typed events tagged with their winning pattern and joined to its rules."""
     by_event = source == "site_clicks"
-    ev = events.select(*_EVENT_COLUMNS[source])
+    ev = spread(events.select(*_EVENT_COLUMNS[source]))
     tagged = tag_matches(ev, kind_rule_sets(rules, kinds), match=match, by_event=by_event)
     return attach_rules(tagged, rules, rule_scope=rule_scope, by_event=by_event)
 
@@ -68,7 +85,9 @@ def matched_events(events: DataFrame, source: str, rules: DataFrame, kinds: Sequ
 def credit(conversions: DataFrame, touches: DataFrame, ties: str = "all",
            days: int | str | None = 1) -> DataFrame:
     """Conversions joined to their last touches, then cut to the lookback."""
-    credited = last_touch(conversions, touch_side(touches), ties=ties, tie_order=TOUCH_TIE_ORDER)
+    bounded = days if isinstance(days, int) and days <= SHORT_LOOKBACK_DAYS else None
+    credited = last_touch(conversions, touch_side(touches), ties=ties, tie_order=TOUCH_TIE_ORDER,
+                          within_days=bounded)
     return credited if days is None else within_lookback(credited, days)
 
 

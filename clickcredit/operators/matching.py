@@ -16,16 +16,52 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import java_full_match
 from .broadcast import checked_broadcast
-from .rules import distinct_patterns, prioritise_patterns, rule_sets, usable_rules, with_kind
+from .rules import prioritise_patterns, rule_sets, usable_rules, with_kind
 
 
-def kind_rule_sets(rules: DataFrame, kinds: Sequence[str]) -> DataFrame:
+class RuleBook:
+    """The usable rules of one snapshot, prepared once for matching and attachment.
+
+    A run matches several logs and kinds against the same rules; preparing
+    the valid, active rules (with kind and event id), their ordered pattern
+    lists and the attachment lookup once keeps the plan small.
+    """
+
+    def __init__(self, rules: DataFrame):
+        self.rules = with_kind(usable_rules(rules))
+        self._sets: dict[tuple[str, ...], DataFrame] = {}
+        self._lookup: DataFrame | None = None
+
+    def sets(self, kinds: Sequence[str]) -> DataFrame:
+        """Ordered pattern lists per (kind, advertiser_id, eventid) of the given kinds."""
+        key = tuple(kinds)
+        if key not in self._sets:
+            patterns = (self.rules.filter(F.col("kind").isin(list(kinds)))
+                        .select("kind", "url", "advertiser_id", "eventid", "convday").distinct())
+            self._sets[key] = rule_sets(prioritise_patterns(patterns))
+        return self._sets[key]
+
+    def lookup(self) -> DataFrame:
+        """Rule columns keyed for the join from a winning pattern, broadcast when small."""
+        if self._lookup is None:
+            r = self.rules.select(F.col("kind").alias("_rkind"), F.col("advertiser_id").alias("_radv"),
+                                  F.col("eventid").alias("_revent"), F.col("url").alias("_rurl"),
+                                  "conversion_id", "conversion_name", "convday",
+                                  F.col("original_url").alias("rule_url"))
+            self._lookup = checked_broadcast(r)
+        return self._lookup
+
+
+def _book(rules: DataFrame | RuleBook) -> RuleBook:
+    return rules if isinstance(rules, RuleBook) else RuleBook(rules)
+
+
+def kind_rule_sets(rules: DataFrame | RuleBook, kinds: Sequence[str]) -> DataFrame:
     """Ordered pattern lists of the usable rules of the given kinds.
 
     ``kinds`` are 'PV', 'UV', 'CV', 'UI' or 'click'.
     """
-    patterns = distinct_patterns(usable_rules(rules)).filter(F.col("kind").isin(list(kinds)))
-    return rule_sets(prioritise_patterns(patterns))
+    return _book(rules).sets(kinds)
 
 
 def _join_sets(events: DataFrame, sets: DataFrame, by_event: bool) -> DataFrame:
@@ -73,7 +109,7 @@ def tag_matches(events: DataFrame, sets: DataFrame, match: str = "first",
     raise ValueError(f"match must be 'first' or 'all', not {match!r}")
 
 
-def attach_rules(tagged: DataFrame, rules: DataFrame, rule_scope: str = "advertiser",
+def attach_rules(tagged: DataFrame, rules: DataFrame | RuleBook, rule_scope: str = "advertiser",
                  by_event: bool = False) -> DataFrame:
     """One row per tagged event and active rule of its kind that carries its pattern.
 
@@ -83,11 +119,7 @@ def attach_rules(tagged: DataFrame, rules: DataFrame, rule_scope: str = "adverti
     joins on the pattern text alone and fans out to every advertiser holding
     it. Adds conversion_id, conversion_name, convday and rule_url.
     """
-    r = (with_kind(usable_rules(rules))
-         .select(F.col("kind").alias("_rkind"), F.col("advertiser_id").alias("_radv"),
-                 F.col("eventid").alias("_revent"), F.col("url").alias("_rurl"),
-                 "conversion_id", "conversion_name", "convday", F.col("original_url").alias("rule_url")))
-    r = checked_broadcast(r)
+    r = _book(rules).lookup()
     cond = (tagged["kind"] == r["_rkind"]) & (tagged["pattern"] == r["_rurl"])
     if rule_scope == "advertiser":
         cond = cond & (tagged["adid"] == r["_radv"])

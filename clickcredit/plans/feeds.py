@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ..functions.times import format_time
 from ..operators.asof import last_touch, within_lookback
 from ..operators.geo import ip_locations
-from ..operators.matching import attach_rules, kind_rule_sets, tag_matches
+from ..operators.broadcast import estimated_bytes
+from ..operators.matching import RuleBook, attach_rules, kind_rule_sets, tag_matches
 from ..operators.visits import unique_visits
 
 # Columns of the PV, UV and click feeds, in file order.
@@ -61,25 +62,28 @@ def touch_side(touches: DataFrame, keep_folder: bool = False) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over at least the cluster's parallelism before regex matching.
+    """Spread a small scan over the cluster's cores before regex matching.
 
-    Large logs arrive in many files and already scan in many tasks, so this
-    changes nothing at scale; a log stored in a few large row groups would
-    otherwise match its URLs on a few cores.
+    A log stored in a few large row groups would otherwise match its URLs on
+    a few cores. Only inputs estimated under one file split per core are
+    shuffled; larger logs already scan in many tasks and are left alone.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    spark = df.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024)).rstrip("b"))
+    if estimated_bytes(df) < parallelism * split:
         return df.repartition(parallelism)
     return df
 
 
-def matched_events(events: DataFrame, source: str, rules: DataFrame, kinds: Sequence[str],
+def matched_events(events: DataFrame, source: str, rules: DataFrame | RuleBook, kinds: Sequence[str],
                    match: str = "first", rule_scope: str = "advertiser") -> DataFrame:
     """Typed events tagged with their winning pattern and joined to its rules."""
     by_event = source == "site_clicks"
+    book = rules if isinstance(rules, RuleBook) else RuleBook(rules)
     ev = spread(events.select(*_EVENT_COLUMNS[source]))
-    tagged = tag_matches(ev, kind_rule_sets(rules, kinds), match=match, by_event=by_event)
-    return attach_rules(tagged, rules, rule_scope=rule_scope, by_event=by_event)
+    tagged = tag_matches(ev, kind_rule_sets(book, kinds), match=match, by_event=by_event)
+    return attach_rules(tagged, book, rule_scope=rule_scope, by_event=by_event)
 
 
 def credit(conversions: DataFrame, touches: DataFrame, ties: str = "all",
@@ -138,10 +142,11 @@ def all_feeds(pageviews: DataFrame, site_clicks: DataFrame, orders: DataFrame, t
     visits are deduplicated within ``visit_scope`` (the delivery hour by
     default). With ``keep_folder`` the event's dt and hr lead the columns.
     """
+    book = RuleBook(rules)
     parts = [
-        matched_events(pageviews, "pageviews", rules, ["PV", "UV"], rule_scope=rule_scope),
-        matched_events(site_clicks, "site_clicks", rules, ["click"], rule_scope=rule_scope),
-        matched_events(orders, "order_events", rules, ["CV"], rule_scope=rule_scope),
+        matched_events(pageviews, "pageviews", book, ["PV", "UV"], rule_scope=rule_scope),
+        matched_events(site_clicks, "site_clicks", book, ["click"], rule_scope=rule_scope),
+        matched_events(orders, "order_events", book, ["CV"], rule_scope=rule_scope),
     ]
     conv = parts[0].unionByName(parts[1], allowMissingColumns=True) \
                    .unionByName(parts[2], allowMissingColumns=True)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.rules import rule_event_id
 from ..functions.times import format_time, parse_log_time
 from ..operators import asof, geo, periods, reports, rules, visits
-from ..operators.matching import attach_rules, filter_matching, kind_rule_sets, tag_matches
+from ..operators.matching import RuleBook, attach_rules, filter_matching, kind_rule_sets, tag_matches
 from ..sources.logs import read_table, typed_log
 from ..sources.schemas import LOG_COLUMNS
 from . import feeds
@@ -222,10 +222,10 @@ def all_pattern_tags(spark: SparkSession, root: str) -> DataFrame:
 def _attached(spark: SparkSession, root: str, source: str, kind: str, rule_scope: str = "advertiser",
               events: DataFrame | None = None) -> DataFrame:
     ev = _table(spark, root, source) if events is None else events
-    r = _rules(spark, root)
+    book = RuleBook(_rules(spark, root))
     by_event = source == "site_clicks"
-    tagged = tag_matches(ev, kind_rule_sets(r, [kind]), by_event=by_event)
-    return attach_rules(tagged, r, rule_scope=rule_scope, by_event=by_event).drop("kind")
+    tagged = tag_matches(ev, kind_rule_sets(book, [kind]), by_event=by_event)
+    return attach_rules(tagged, book, rule_scope=rule_scope, by_event=by_event).drop("kind")
 
 
 def rule_attached_matches(spark: SparkSession, root: str) -> DataFrame:

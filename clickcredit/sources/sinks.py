@@ -123,9 +123,9 @@ def export_files(lines: DataFrame, root: str, staging: str, file_col: str = "fil
     in ``expected`` exists afterwards, as an empty gzip when it has no lines.
     """
     spark = lines.sparkSession
-    files = [r[0] for r in lines.select(file_col).distinct().collect()]
     (lines.repartition(F.col(file_col)).write.mode("overwrite").option("compression", GZIP)
      .partitionBy(file_col).text(staging))
+    files = [values[0] for values in _leaf_folders(spark, staging, 1)]
     targets = {f"{file_col}={_escape(f)}": f"{root}/{f}" for f in files}
     written = _rename_single_parts(spark, staging, targets)
     for f in expected:

@@ -37,7 +37,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _typed(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    return typed_log(kind, _table(spark, root, kind))
+    return typed_log(kind, feeds.spread(_table(spark, root, kind)))
 
 
 def _rules(spark: SparkSession, root: str) -> DataFrame:
@@ -204,24 +204,25 @@ def rules_or_last_good(spark: SparkSession, root: str) -> DataFrame:
 
 def matching_pageviews(spark: SparkSession, root: str) -> DataFrame:
     """Page views matching at least one active PV rule of their advertiser."""
-    return filter_matching(_table(spark, root, "pageviews"), kind_rule_sets(_rules(spark, root), ["PV"]))
+    pv = feeds.spread(_table(spark, root, "pageviews"))
+    return filter_matching(pv, kind_rule_sets(_rules(spark, root), ["PV"]))
 
 
 def first_pattern_tags(spark: SparkSession, root: str) -> DataFrame:
     """Matching page views with their winning PV pattern."""
-    pv = _table(spark, root, "pageviews")
+    pv = feeds.spread(_table(spark, root, "pageviews"))
     return tag_matches(pv, kind_rule_sets(_rules(spark, root), ["PV"])).drop("kind")
 
 
 def all_pattern_tags(spark: SparkSession, root: str) -> DataFrame:
     """Page views with every distinct PV pattern they match."""
-    pv = _table(spark, root, "pageviews")
+    pv = feeds.spread(_table(spark, root, "pageviews"))
     return tag_matches(pv, kind_rule_sets(_rules(spark, root), ["PV"]), match="all").drop("kind")
 
 
 def _attached(spark: SparkSession, root: str, source: str, kind: str, rule_scope: str = "advertiser",
               events: DataFrame | None = None) -> DataFrame:
-    ev = _table(spark, root, source) if events is None else events
+    ev = feeds.spread(_table(spark, root, source)) if events is None else events
     book = RuleBook(_rules(spark, root))
     by_event = source == "site_clicks"
     tagged = tag_matches(ev, kind_rule_sets(book, [kind]), by_event=by_event)

@@ -20,12 +20,16 @@ def stream_unique_visits(attributed: DataFrame, lateness: str = "4 days") -> Dat
     """Windowed unique visits of a stream of credited UV conversions (append mode)."""
     rest = [c for c in attributed.columns if c not in (*VISIT_KEY, *VISIT_ORDER)]
     best = F.min(F.struct(*[F.col(c) for c in (*VISIT_ORDER, *rest)])).alias("_best")
-    # Watermarks need a zoned timestamp; with the session pinned to UTC the
-    # cast keeps the wall-clock time, and window starts are cast back.
-    timed = attributed.withColumn("_event", F.col("conv_ts").cast("timestamp"))
+    # Watermarks need a zoned timestamp. The zone-less time is read as UTC
+    # seconds, so windows fall on wall-clock hours whatever the session zone,
+    # and window starts are turned back into zone-less times the same way.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = F.timestamp_diff("SECOND", epoch, F.col("conv_ts"))
+    timed = attributed.withColumn("_event", F.timestamp_seconds(seconds))
     grouped = (timed.withWatermark("_event", lateness)
                .groupBy(F.window("_event", WINDOW).alias("_w"), *VISIT_KEY).agg(best))
-    return grouped.select(F.col("_w.start").cast("timestamp_ntz").alias("window_start"), *VISIT_KEY, "_best.*")
+    start = F.timestamp_add("SECOND", F.unix_seconds(F.col("_w.start")), epoch)
+    return grouped.select(start.alias("window_start"), *VISIT_KEY, "_best.*")
 
 
 def write_windows(visits: DataFrame, table: str, checkpoint: str):

@@ -61,6 +61,14 @@ def touch_side(touches: DataFrame, keep_folder: bool = False) -> DataFrame:
     return t
 
 
+def _spread_already(df: DataFrame) -> bool:
+    """True when the plan, under projections and filters, is already a repartition."""
+    node = df._jdf.queryExecution().analyzed()
+    while node.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        node = node.children().head()
+    return node.nodeName() in ("Repartition", "RepartitionByExpression")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a small scan over the cluster's cores before regex matching.
 
@@ -68,6 +76,8 @@ def spread(df: DataFrame) -> DataFrame:
     a few cores. Only inputs estimated under one file split per core are
     shuffled; larger logs already scan in many tasks and are left alone.
     """
+    if _spread_already(df):
+        return df
     spark = df.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
     split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024)).rstrip("b"))

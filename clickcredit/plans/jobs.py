@@ -81,7 +81,7 @@ def format_times(spark: SparkSession, root: str) -> DataFrame:
 
 def events_with_url(spark: SparkSession, root: str) -> DataFrame:
     """Page views whose URL is present (an empty URL counts)."""
-    return _table(spark, root, "pageviews").filter(F.col("url").isNotNull())
+    return periods.with_url(_table(spark, root, "pageviews"))
 
 
 def select_log_period(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +96,8 @@ def events_of_day(spark: SparkSession, root: str) -> DataFrame:
 
 def touch_window(spark: SparkSession, root: str) -> DataFrame:
     """Ad clicks delivered on a day or the day before."""
-    return periods.touch_window(_table(spark, root, "touches"), DEFAULT_DAY, 1)
+    touches = _table(spark, root, "touches")
+    return periods.touch_window(touches, DEFAULT_DAY, 1)
 
 
 def with_period(spark: SparkSession, root: str) -> DataFrame:

@@ -103,3 +103,23 @@ def test_replace_partitions_is_idempotent_and_clears_empty_hours(spark, scratch)
         stored = sinks.replace_partitions(b, table, ["dt", "hr"], [("20240515", 10), ("20240515", 11)])
         got = sorted((r.dt, r.hr, r.v) for r in stored.collect())
         assert got == [("20240515", 10, "x2"), ("20240516", 1, "z")]
+
+
+def test_rule_and_geo_dumps_read_by_position(spark, scratch):
+    from clickcredit.sources import lookups
+    rules_path = os.path.join(scratch, "rules.tsv")
+    _write(rules_path, ["1\t100\tname\t\t.*/a\tPV\t7\t\t1\t\t\tx\thttp://a\t0",
+                        "2\t100\tname"])
+    rows = {r.conversion_id: r for r in lookups.read_rules(spark, rules_path).collect()}
+    assert rows["1"].convday == 7 and rows["1"].level is None and rows["1"].description == ""
+    assert rows["2"].url is None
+    geo_path = os.path.join(scratch, "geo.tsv")
+    _write(geo_path, ["C\tP\tY\t1\t2\t3", "C\tP\tY\t1\t2\t3", "C\t\tZ\t1\t\t4"])
+    assert lookups.read_geo(spark, geo_path).count() == 3
+
+
+def test_touch_history_keeps_duplicates(spark):
+    from clickcredit.operators.periods import touch_history
+    a = spark.createDataFrame([("x", 1)], "iid string, n int")
+    b = spark.createDataFrame([(1, "x")], "n int, iid string")
+    assert touch_history(a, b, a).count() == 3

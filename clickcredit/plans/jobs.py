@@ -13,12 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.rules import rule_event_id
 from ..functions.times import format_time, parse_log_time
 from ..operators import asof, geo, periods, reports, rules, visits
 from ..operators.matching import RuleBook, attach_rules, filter_matching, kind_rule_sets, tag_matches
 from ..sources.logs import read_table, typed_log
-from ..sources.schemas import LOG_COLUMNS
 from . import feeds
 
 LOGS = ("pageviews", "site_clicks", "order_events", "touches")
@@ -309,6 +307,11 @@ def conversion_lag(spark: SparkSession, root: str) -> DataFrame:
         "conv_ts", "visit_ts", "adid", "uid", "iid", "lag_seconds", "lag_days")
 
 
+def credited_page_views(spark: SparkSession, root: str, kind: str, days) -> DataFrame:
+    """Page views matched to rules of ``kind`` and credited, within ``days`` (None: no lookback)."""
+    return _credited_rules(spark, root, kind, days)
+
+
 def _credited_rules(spark: SparkSession, root: str, kind: str, days) -> DataFrame:
     pv = _typed(spark, root, "pageviews")
     conv = feeds.matched_events(pv, "pageviews", _rules(spark, root), [kind])

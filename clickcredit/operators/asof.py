@@ -74,9 +74,10 @@ def latest_touch_second(events: DataFrame, touches: DataFrame, *, keys: Sequence
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     touch_time = F.when(F.col("_is_touch") == 1, F.col("_t"))
     both = both.withColumn("_in_slice", F.max(touch_time).over(in_slice))
-    # The slice maximum is taken from the running maximum itself, so both
-    # branches share the window's input shuffle instead of recomputing it.
-    summary = both.groupBy(*keys, "_slice").agg(F.max("_in_slice").alias("_slice_max"))
+    # Spark plans this branch apart from the conversions' branch (each prunes
+    # the payload differently), so the events feeding it are read twice; the
+    # summary itself has one narrow row per (advertiser, visitor, slice).
+    summary = both.groupBy(*keys, "_slice").agg(F.max(touch_time).alias("_slice_max"))
     earlier = (Window.partitionBy(*keys).orderBy("_slice")
                .rowsBetween(Window.unboundedPreceding, -1))
     prior = summary.select(*keys, "_slice", F.max("_slice_max").over(earlier).alias("_before"))

@@ -10,6 +10,7 @@ deduplicate unique visits, locate the event's IP and project the feed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,6 +106,32 @@ def credit(conversions: DataFrame, touches: DataFrame, ties: str = "all",
     return credited if days is None else within_lookback(credited, days)
 
 
+def touch_time_bounds(events: Sequence[DataFrame], days: int) -> tuple | None:
+    """(earliest, latest) touch times that can earn credit for these events, or None.
+
+    A touch older than ``days`` calendar days before the earliest event, or
+    not earlier than the latest event, can never be credited. The bounds are
+    two numbers from one small aggregate over the events' times.
+    """
+    times = None
+    for ev in events:
+        t = ev.select(F.col("conv_ts").alias("t")).filter(F.col("t").isNotNull())
+        times = t if times is None else times.unionByName(t)
+    row = times.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return None
+    lo = datetime.combine(row["lo"].date() - timedelta(days=days), datetime.min.time())
+    return lo, row["hi"]
+
+
+def bound_touches(touches: DataFrame, bounds: tuple | None) -> DataFrame:
+    """Touches inside the credit bounds (none when there are no events)."""
+    if bounds is None:
+        return touches.filter(F.lit(False))
+    lo, hi = (F.lit(b.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz") for b in bounds)
+    return touches.filter((F.col("visit_ts") >= lo) & (F.col("visit_ts") < hi))
+
+
 def _feed_columns(with_orders: bool) -> list:
     cols = [format_time("conv_ts").alias("conv_date"), F.col("url").alias("original_url"),
             format_time("visit_ts").alias("visit_date"), F.col("rule_url").alias("conv_url"),
@@ -134,6 +161,8 @@ def kind_feed(kind: str, events: DataFrame, touches: DataFrame, rules: DataFrame
     ``visit_scope`` (None treats the input as one batch).
     """
     source = {"pv": "pageviews", "uv": "pageviews", "cl": "site_clicks", "cv": "order_events"}[kind]
+    if isinstance(days, int):
+        touches = bound_touches(touches, touch_time_bounds([events], days))
     conv = matched_events(events, source, rules, [FEED_KINDS[kind]], match, rule_scope)
     credited = credit(conv, touches, ties, days)
     if kind == "uv":
@@ -152,6 +181,8 @@ def all_feeds(pageviews: DataFrame, site_clicks: DataFrame, orders: DataFrame, t
     visits are deduplicated within ``visit_scope`` (the delivery hour by
     default). With ``keep_folder`` the event's dt and hr lead the columns.
     """
+    if isinstance(days, int):
+        touches = bound_touches(touches, touch_time_bounds([pageviews, site_clicks, orders], days))
     book = RuleBook(rules)
     parts = [
         matched_events(pageviews, "pageviews", book, ["PV", "UV"], rule_scope=rule_scope),

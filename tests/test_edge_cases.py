@@ -237,3 +237,15 @@ def test_pack_and_unpack_round_trip(spark):
     packed = rules.pack_rules(rs).withColumn("snapshot", F.lit("s"))
     back = {(r.kind, r.pattern, r.eventid, r.advertiser_id) for r in rules.unpack_rules(packed).collect()}
     assert back == {("pv", "(a|b),c{2}", None, "100"), ("click", ".*/x}{", "10001", "100")}
+
+
+def test_touch_bounds_keep_every_touch_that_can_earn_credit(spark):
+    ev = spark.createDataFrame([(T(2024, 1, 3, 0, 0, 0),), (T(2024, 1, 3, 5, 0, 0),), (None,)], "conv_ts timestamp_ntz")
+    bounds = feeds.touch_time_bounds([ev], 1)
+    assert bounds == (T(2024, 1, 2), T(2024, 1, 3, 5))
+    touches = spark.createDataFrame([(T(2024, 1, 1, 23, 59, 59),), (T(2024, 1, 2),), (T(2024, 1, 3, 4, 59, 59),),
+                                     (T(2024, 1, 3, 5),)], "visit_ts timestamp_ntz")
+    kept = sorted(r.visit_ts for r in feeds.bound_touches(touches, bounds).collect())
+    assert kept == [T(2024, 1, 2), T(2024, 1, 3, 4, 59, 59)]
+    empty = spark.createDataFrame([(None,)], "conv_ts timestamp_ntz")
+    assert feeds.bound_touches(touches, feeds.touch_time_bounds([empty], 1)).count() == 0

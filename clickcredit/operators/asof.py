@@ -8,7 +8,7 @@ dropped.
 Rather than pairing every touch with every conversion of a visitor and taking
 the maximum, conversions and touch times are sorted together once. To keep a
 visitor with a huge share of the rows (a cookie shared by many devices) from
-landing in one task, the sort is split by time slice (a day by default):
+landing in one task, the sort is split by time slice (an hour by default):
 
 1. Within each (advertiser, visitor, slice), a running maximum over touch
    times, ordered with conversions before touches at the same second, gives
@@ -19,11 +19,14 @@ landing in one task, the sort is split by time slice (a day by default):
    (advertiser, visitor, second), which fans out ties.
 
 When the caller will keep only touches at most ``within_days`` calendar days
-before the conversion (the feeds keep one day), step 2 is not needed: each
-touch time is offered to its own day and the next ``within_days`` days, so one
-window pass per (advertiser, visitor, day) finds every touch that can still
-earn credit. A conversion whose latest touch is older finds none here, and the
-lookback would have dropped it anyway.
+before the conversion (the feeds keep one day), the search can stop at that
+reach. With day slices each touch time is offered to its own day and the next
+``within_days`` days, so one window pass per (advertiser, visitor, day) finds
+every touch that can still earn credit. With hour slices (the default) a
+window per (advertiser, visitor, hour) is combined with a carry: the latest
+touch of the earlier hours in reach, built from touch times alone. Either way
+a conversion whose latest touch is older finds none, and the lookback would
+have dropped it anyway.
 """
 
 from __future__ import annotations
@@ -47,7 +50,7 @@ def _not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def latest_touch_second(events: DataFrame, touches: DataFrame, *, keys: Sequence[str] = KEYS,
                         conv_ts: str = "conv_ts", visit_ts: str = "visit_ts",
-                        slice_unit: str = "day", out: str = "visit_ts",
+                        slice_unit: str = "hour", out: str = "visit_ts",
                         within_days: int | None = None) -> DataFrame:
     """Events with ``out``, the latest touch time strictly before ``conv_ts``.
 
@@ -56,6 +59,9 @@ def latest_touch_second(events: DataFrame, touches: DataFrame, *, keys: Sequence
     ``within_days`` only touches that many calendar days back or fewer are
     considered (the caller applies the same lookback afterwards).
     """
+    if within_days is not None and slice_unit == "hour":
+        return _latest_within_days_hourly(events, touches, keys=list(keys), conv_ts=conv_ts,
+                                          visit_ts=visit_ts, out=out, days=within_days)
     if within_days is not None:
         return _latest_within_days(events, touches, keys=list(keys), conv_ts=conv_ts,
                                    visit_ts=visit_ts, out=out, days=within_days)
@@ -106,9 +112,46 @@ def _latest_within_days(events: DataFrame, touches: DataFrame, *, keys: list[str
             .select("_row.*", F.col("_last").alias(out)))
 
 
+def _hour_of(c: str) -> Column:
+    return F.date_trunc("hour", F.col(c)).cast("timestamp_ntz")
+
+
+def _latest_within_days_hourly(events: DataFrame, touches: DataFrame, *, keys: list[str], conv_ts: str,
+                               visit_ts: str, out: str, days: int) -> DataFrame:
+    """Bounded search split by hour: a window per hour plus a carry from earlier hours.
+
+    The carry of an (advertiser, visitor, hour) is the latest touch of the
+    earlier hours still inside the lookback. It is built from touch times
+    alone (each offered to the later hours of its lookback reach, then
+    reduced to one row per key and hour) and is grouped on the same keys as
+    the window, so the conversions are not shuffled again.
+    """
+    ev = _not_null(events, [*keys, conv_ts])
+    tk = _not_null(touches.select(*keys, visit_ts), [*keys, visit_ts])
+    payload = F.struct(*[F.col(c) for c in ev.columns])
+    conv_side = ev.select(*keys, _hour_of(conv_ts).alias("_slice"), F.col(conv_ts).alias("_t"),
+                          F.lit(0).alias("_is_touch"), payload.alias("_row"))
+    row_type = conv_side.schema["_row"].dataType
+    touch_side = tk.select(*keys, _hour_of(visit_ts).alias("_slice"), F.col(visit_ts).alias("_t"),
+                           F.lit(1).alias("_is_touch"), F.lit(None).cast(row_type).alias("_row"))
+    in_slice = (Window.partitionBy(*keys, "_slice").orderBy("_t", "_is_touch")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    touch_time = F.when(F.col("_is_touch") == 1, F.col("_t"))
+    both = conv_side.unionByName(touch_side).withColumn("_in_slice", F.max(touch_time).over(in_slice))
+    convs = both.filter(F.col("_is_touch") == 0)
+    reach_end = F.date_add(F.to_date(visit_ts), int(days) + 1).cast("timestamp_ntz")
+    later_hours = F.sequence(_hour_of(visit_ts) + F.expr("INTERVAL 1 HOUR"), reach_end - F.expr("INTERVAL 1 HOUR"),
+                             F.expr("INTERVAL 1 HOUR"))
+    carry = (tk.select(*keys, F.col(visit_ts).alias("_v"), F.explode(later_hours).alias("_slice"))
+             .groupBy(*keys, "_slice").agg(F.max("_v").alias("_carry")))
+    joined = convs.join(carry, [*keys, "_slice"], "left")
+    last = F.greatest(F.col("_in_slice"), F.col("_carry"))
+    return joined.filter(last.isNotNull()).select("_row.*", last.alias(out))
+
+
 def last_touch(events: DataFrame, touches: DataFrame, *, ties: str = "all",
                keys: Sequence[str] = KEYS, conv_ts: str = "conv_ts", visit_ts: str = "visit_ts",
-               slice_unit: str = "day", tie_order: Sequence[str] | None = None,
+               slice_unit: str = "hour", tie_order: Sequence[str] | None = None,
                within_days: int | None = None) -> DataFrame:
     """Events joined to their last touches.
 

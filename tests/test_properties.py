@@ -76,3 +76,12 @@ def test_unique_visits_are_idempotent(spark, convs, touches):
                 .selectExpr("visit_ts", "url", "iid", "uid", "conv_ts", "'r' as conversion_id", "adid", "'ip' as ip"))
     once = visits.unique_visits(credited)
     assert bag(visits.unique_visits(once).collect()) == bag(once.collect())
+
+
+@SETTINGS
+@given(conv_rows, touch_rows, st.sampled_from([0, 1, 2]), st.sampled_from(["day", "hour"]))
+def test_bounded_search_equals_full_search_within_the_lookback(spark, convs, touches, days, unit):
+    c, t = _frames(spark, convs, touches)
+    full = asof.within_lookback(asof.last_touch(c, t), days)
+    bounded = asof.within_lookback(asof.last_touch(c, t, within_days=days, slice_unit=unit), days)
+    assert bag(bounded.collect()) == bag(full.collect())

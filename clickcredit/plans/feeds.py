@@ -64,7 +64,10 @@ def touch_side(touches: DataFrame, keep_folder: bool = False) -> DataFrame:
 
 def _spread_already(df: DataFrame) -> bool:
     """True when the plan, under projections and filters, is already a repartition."""
-    node = df._jdf.queryExecution().analyzed()
+    try:
+        node = df._jdf.queryExecution().analyzed()
+    except AttributeError:
+        return True
     while node.nodeName() in ("Project", "Filter", "SubqueryAlias"):
         node = node.children().head()
     return node.nodeName() in ("Repartition", "RepartitionByExpression")
@@ -82,7 +85,8 @@ def spread(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
     split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024)).rstrip("b"))
-    if estimated_bytes(df) < parallelism * split:
+    size = estimated_bytes(df)
+    if size is not None and size < parallelism * split:
         return df.repartition(parallelism)
     return df
 

@@ -8,7 +8,8 @@ dropped.
 Rather than pairing every touch with every conversion of a visitor and taking
 the maximum, conversions and touch times are sorted together once. To keep a
 visitor with a huge share of the rows (a cookie shared by many devices) from
-landing in one task, the sort is split by time slice (an hour by default):
+landing in one task, the sort is split by time slice (ten minutes by default,
+so even one delivery hour of a hot visitor is spread over six tasks):
 
 1. Within each (advertiser, visitor, slice), a running maximum over touch
    times, ordered with conversions before touches at the same second, gives
@@ -22,11 +23,11 @@ When the caller will keep only touches at most ``within_days`` calendar days
 before the conversion (the feeds keep one day), the search can stop at that
 reach. With day slices each touch time is offered to its own day and the next
 ``within_days`` days, so one window pass per (advertiser, visitor, day) finds
-every touch that can still earn credit. With hour slices (the default) a
-window per (advertiser, visitor, hour) is combined with a carry: the latest
-touch of the earlier hours in reach, built from touch times alone. Either way
-a conversion whose latest touch is older finds none, and the lookback would
-have dropped it anyway.
+every touch that can still earn credit. With hour or sub-hour slices a window
+per slice is combined with carries: the latest touch of the earlier slices of
+the hour and of the earlier hours in reach, built from touch times alone.
+Either way a conversion whose latest touch is older finds none, and the
+lookback would have dropped it anyway.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def _not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def latest_touch_second(events: DataFrame, touches: DataFrame, *, keys: Sequence[str] = KEYS,
                         conv_ts: str = "conv_ts", visit_ts: str = "visit_ts",
-                        slice_unit: str = "hour", out: str = "visit_ts",
+                        slice_unit: str = "10 minutes", out: str = "visit_ts",
                         within_days: int | None = None) -> DataFrame:
     """Events with ``out``, the latest touch time strictly before ``conv_ts``.
 
@@ -59,9 +60,9 @@ def latest_touch_second(events: DataFrame, touches: DataFrame, *, keys: Sequence
     ``within_days`` only touches that many calendar days back or fewer are
     considered (the caller applies the same lookback afterwards).
     """
-    if within_days is not None and slice_unit == "hour":
-        return _latest_within_days_hourly(events, touches, keys=list(keys), conv_ts=conv_ts,
-                                          visit_ts=visit_ts, out=out, days=within_days)
+    if within_days is not None and (slice_unit == "hour" or _minutes_per_slice(slice_unit)):
+        return _latest_within_days_split(events, touches, keys=list(keys), conv_ts=conv_ts,
+                                         visit_ts=visit_ts, out=out, days=within_days, unit=slice_unit)
     if within_days is not None:
         return _latest_within_days(events, touches, keys=list(keys), conv_ts=conv_ts,
                                    visit_ts=visit_ts, out=out, days=within_days)
@@ -74,8 +75,7 @@ def latest_touch_second(events: DataFrame, touches: DataFrame, *, keys: Sequence
     row_type = conv_side.schema["_row"].dataType
     touch_side = tk.select(*keys, F.col(visit_ts).alias("_t"), F.lit(1).alias("_is_touch"),
                            F.lit(None).cast(row_type).alias("_row"))
-    both = (conv_side.unionByName(touch_side)
-            .withColumn("_slice", F.date_trunc(slice_unit, F.col("_t"))))
+    both = conv_side.unionByName(touch_side).withColumn("_slice", _slice_start("_t", slice_unit))
     in_slice = (Window.partitionBy(*keys, "_slice").orderBy("_t", "_is_touch")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     touch_time = F.when(F.col("_is_touch") == 1, F.col("_t"))
@@ -112,46 +112,108 @@ def _latest_within_days(events: DataFrame, touches: DataFrame, *, keys: list[str
             .select("_row.*", F.col("_last").alias(out)))
 
 
-def _hour_of(c: str) -> Column:
-    return F.date_trunc("hour", F.col(c)).cast("timestamp_ntz")
+def _trunc(unit: str, c: str) -> Column:
+    return F.date_trunc(unit, F.col(c)).cast("timestamp_ntz")
 
 
-def _latest_within_days_hourly(events: DataFrame, touches: DataFrame, *, keys: list[str], conv_ts: str,
-                               visit_ts: str, out: str, days: int) -> DataFrame:
-    """Bounded search split by hour: a window per hour plus a carry from earlier hours.
+def _later_hours_in_reach(visit_ts: str, days: int) -> Column:
+    """The hours after a touch's hour up to the end of its lookback reach.
 
-    The carry of an (advertiser, visitor, hour) is the latest touch of the
-    earlier hours still inside the lookback. It is built from touch times
-    alone (each offered to the later hours of its lookback reach, then
-    reduced to one row per key and hour) and is grouped on the same keys as
-    the window, so the conversions are not shuffled again.
+    The reach ends with the ``days``-th calendar day after the touch's day.
+    The hours are laid out from the start of the touch's day and then cut,
+    so the sequence bounds are valid for a touch in any hour.
     """
+    day_start = F.to_date(visit_ts).cast("timestamp_ntz")
+    hours = F.sequence(day_start, day_start + F.expr(f"INTERVAL {(int(days) + 1) * 24 - 1} HOURS"),
+                       F.expr("INTERVAL 1 HOUR"))
+    own_hour = _trunc("hour", visit_ts)
+    return F.filter(hours, lambda h: h > own_hour)
+
+
+def _minutes_per_slice(unit: str) -> int | None:
+    """Width in minutes of a sub-hour slice ('minute' or 'N minutes', N dividing 60), else None."""
+    if unit == "minute":
+        return 1
+    parts = unit.split()
+    if len(parts) == 2 and parts[1] == "minutes" and parts[0].isdigit() and 0 < int(parts[0]) and 60 % int(parts[0]) == 0:
+        return int(parts[0])
+    return None
+
+
+def _slice_start(c: str, unit: str) -> Column:
+    """Start of the time slice holding ``c``: a date_trunc unit, or a sub-hour width."""
+    width = _minutes_per_slice(unit)
+    if width is None:
+        return _trunc(unit, c)
+    offset = F.floor(F.minute(F.col(c)) / width).cast("int") * width
+    return F.timestamp_add("MINUTE", offset, _trunc("hour", c))
+
+
+def _later_slices_in_hour(visit_ts: str, width: int) -> Column:
+    """Starts of the slices of a touch's hour after the touch's own slice."""
+    hour_start = _trunc("hour", visit_ts)
+    starts = F.sequence(hour_start, hour_start + F.expr(f"INTERVAL {60 - width} MINUTES"),
+                        F.expr(f"INTERVAL {width} MINUTES"))
+    own = _slice_start(visit_ts, f"{width} minutes")
+    return F.filter(starts, lambda m: m > own)
+
+
+def _latest_within_days_split(events: DataFrame, touches: DataFrame, *, keys: list[str], conv_ts: str,
+                              visit_ts: str, out: str, days: int, unit: str) -> DataFrame:
+    """Bounded search split by hour or part of an hour: a window per slice plus carries.
+
+    The window sorts the conversions and touches of one (advertiser, visitor,
+    slice) together. Touches of earlier slices reach a conversion through
+    carries built from touch times alone, each reduced to one row per key and
+    slice before it is joined:
+
+    * with sub-hour slices ('minute' or 'N minutes'), the latest touch of the
+      earlier slices of the same hour (grouped on the window's keys, so the
+      conversions stay in place), and the latest touch of the earlier hours
+      in reach, joined on the hour;
+    * with hour slices, only the latter, grouped on the window's keys.
+
+    Ten-minute slices spread a visitor holding a large share of one hour's
+    events over six tasks while offering each touch to at most five later
+    slices; the hour carry is one row per key and hour, so adaptive execution
+    can split a hot hour of that join as well.
+    """
+    width = _minutes_per_slice(unit)
+    if width is None and unit != "hour":
+        raise ValueError(f"unit must be 'hour', 'minute' or 'N minutes', not {unit!r}")
     ev = _not_null(events, [*keys, conv_ts])
     tk = _not_null(touches.select(*keys, visit_ts), [*keys, visit_ts])
     payload = F.struct(*[F.col(c) for c in ev.columns])
-    conv_side = ev.select(*keys, _hour_of(conv_ts).alias("_slice"), F.col(conv_ts).alias("_t"),
+    conv_side = ev.select(*keys, _slice_start(conv_ts, unit).alias("_slice"), F.col(conv_ts).alias("_t"),
                           F.lit(0).alias("_is_touch"), payload.alias("_row"))
     row_type = conv_side.schema["_row"].dataType
-    touch_side = tk.select(*keys, _hour_of(visit_ts).alias("_slice"), F.col(visit_ts).alias("_t"),
+    touch_side = tk.select(*keys, _slice_start(visit_ts, unit).alias("_slice"), F.col(visit_ts).alias("_t"),
                            F.lit(1).alias("_is_touch"), F.lit(None).cast(row_type).alias("_row"))
     in_slice = (Window.partitionBy(*keys, "_slice").orderBy("_t", "_is_touch")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     touch_time = F.when(F.col("_is_touch") == 1, F.col("_t"))
     both = conv_side.unionByName(touch_side).withColumn("_in_slice", F.max(touch_time).over(in_slice))
     convs = both.filter(F.col("_is_touch") == 0)
-    reach_end = F.date_add(F.to_date(visit_ts), int(days) + 1).cast("timestamp_ntz")
-    later_hours = F.sequence(_hour_of(visit_ts) + F.expr("INTERVAL 1 HOUR"), reach_end - F.expr("INTERVAL 1 HOUR"),
-                             F.expr("INTERVAL 1 HOUR"))
-    carry = (tk.select(*keys, F.col(visit_ts).alias("_v"), F.explode(later_hours).alias("_slice"))
-             .groupBy(*keys, "_slice").agg(F.max("_v").alias("_carry")))
-    joined = convs.join(carry, [*keys, "_slice"], "left")
-    last = F.greatest(F.col("_in_slice"), F.col("_carry"))
+    hour_carry = (tk.select(*keys, F.col(visit_ts).alias("_v"),
+                            F.explode(_later_hours_in_reach(visit_ts, days)).alias("_hour"))
+                  .groupBy(*keys, "_hour").agg(F.max("_v").alias("_hour_carry")))
+    if unit == "hour":
+        joined = convs.join(hour_carry.withColumnRenamed("_hour", "_slice"), [*keys, "_slice"], "left")
+        last = F.greatest(F.col("_in_slice"), F.col("_hour_carry"))
+    else:
+        hour_part_carry = (tk.select(*keys, F.col(visit_ts).alias("_v"),
+                                     F.explode(_later_slices_in_hour(visit_ts, width)).alias("_slice"))
+                           .groupBy(*keys, "_slice").agg(F.max("_v").alias("_part_carry")))
+        joined = (convs.join(hour_part_carry, [*keys, "_slice"], "left")
+                  .withColumn("_hour", _trunc("hour", "_t"))
+                  .join(hour_carry, [*keys, "_hour"], "left"))
+        last = F.greatest(F.col("_in_slice"), F.col("_part_carry"), F.col("_hour_carry"))
     return joined.filter(last.isNotNull()).select("_row.*", last.alias(out))
 
 
 def last_touch(events: DataFrame, touches: DataFrame, *, ties: str = "all",
                keys: Sequence[str] = KEYS, conv_ts: str = "conv_ts", visit_ts: str = "visit_ts",
-               slice_unit: str = "hour", tie_order: Sequence[str] | None = None,
+               slice_unit: str = "10 minutes", tie_order: Sequence[str] | None = None,
                within_days: int | None = None) -> DataFrame:
     """Events joined to their last touches.
 

@@ -102,11 +102,12 @@ def matched_events(events: DataFrame, source: str, rules: DataFrame | RuleBook,
 
 
 def credit(conversions: DataFrame, touches: DataFrame, ties: str = "all",
-           days: int | str | None = 1, slice_unit: str = "hour") -> DataFrame:
+           days: int | str | None = 1, slice_unit: str = "10 minutes") -> DataFrame:
     """Conversions joined to their last touches, then cut to the lookback.
 
-    ``slice_unit`` is the time slice the as-of sort is split by ('hour' or
-    'day'); finer slices spread a visitor with very many rows over more tasks.
+    ``slice_unit`` is the time slice the as-of sort is split by ('minute',
+    'N minutes' with N dividing 60, 'hour' or 'day'); finer slices spread a
+    visitor with very many rows over more tasks.
     """
     bounded = days if isinstance(days, int) and days <= SHORT_LOOKBACK_DAYS else None
     credited = last_touch(conversions, touch_side(touches), ties=ties, tie_order=TOUCH_TIE_ORDER,

@@ -15,6 +15,11 @@ seconds = st.integers(min_value=0, max_value=4 * 86400)
 conv_rows = st.lists(st.tuples(keys, keys, st.one_of(st.none(), seconds), st.sampled_from(["x", "y"])), max_size=25)
 touch_rows = st.lists(st.tuples(keys, keys, st.one_of(st.none(), seconds), st.sampled_from(["i1", "i2", "i3"])),
                       max_size=25)
+# Times packed around midnight of the first day, so rows share minutes and
+# hours and cross the hour and day boundaries the carries are built on.
+near_midnight = st.integers(min_value=86400 - 5400, max_value=86400 + 1800)
+dense_convs = st.lists(st.tuples(keys, keys, near_midnight, st.sampled_from(["x", "y"])), max_size=25)
+dense_touches = st.lists(st.tuples(keys, keys, near_midnight, st.sampled_from(["i1", "i2", "i3"])), max_size=25)
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 
 
@@ -50,7 +55,7 @@ def test_as_of_join_equals_join_max_join_back(spark, convs, touches):
 
 
 @SETTINGS
-@given(conv_rows, touch_rows, st.sampled_from(["hour", "day", "month"]))
+@given(conv_rows, touch_rows, st.sampled_from(["minute", "10 minutes", "hour", "day", "month"]))
 def test_result_does_not_depend_on_partitioning_or_slicing(spark, convs, touches, unit):
     c, t = _frames(spark, convs, touches)
     base = bag(asof.last_touch(c, t).collect())
@@ -79,9 +84,37 @@ def test_unique_visits_are_idempotent(spark, convs, touches):
 
 
 @SETTINGS
-@given(conv_rows, touch_rows, st.sampled_from([0, 1, 2]), st.sampled_from(["day", "hour"]))
+@given(conv_rows, touch_rows, st.sampled_from([0, 1, 2]), st.sampled_from(["day", "hour", "10 minutes", "minute"]))
 def test_bounded_search_equals_full_search_within_the_lookback(spark, convs, touches, days, unit):
     c, t = _frames(spark, convs, touches)
     full = asof.within_lookback(asof.last_touch(c, t), days)
     bounded = asof.within_lookback(asof.last_touch(c, t, within_days=days, slice_unit=unit), days)
     assert bag(bounded.collect()) == bag(full.collect())
+
+
+@SETTINGS
+@given(dense_convs, dense_touches, st.sampled_from([0, 1]), st.sampled_from(["day", "hour", "10 minutes", "minute"]))
+def test_bounded_search_across_hour_and_day_boundaries(spark, convs, touches, days, unit):
+    c, t = _frames(spark, convs, touches)
+    full = asof.within_lookback(asof.last_touch(c, t), days)
+    bounded = asof.within_lookback(asof.last_touch(c, t, within_days=days, slice_unit=unit), days)
+    assert bag(bounded.collect()) == bag(full.collect())
+
+
+@SETTINGS
+@given(dense_convs, dense_touches, st.sampled_from(["minute", "10 minutes", "15 minutes", "hour"]))
+def test_sliced_search_equals_relational_near_boundaries(spark, convs, touches, unit):
+    c, t = _frames(spark, convs, touches)
+    got = asof.last_touch(c, t, slice_unit=unit).select("adid", "uid", "conv_ts", "url", "visit_ts", "iid")
+    assert bag(got.collect()) == _relational(convs, touches)
+
+
+def test_same_day_lookback_with_a_touch_in_the_last_hour(spark):
+    late = BASE + dt.timedelta(hours=23, minutes=59, seconds=58)
+    c = spark.createDataFrame([("a", "u", late + dt.timedelta(seconds=1), "x"),
+                               ("a", "u", late + dt.timedelta(seconds=3), "y")],
+                              "adid string, uid string, conv_ts timestamp_ntz, url string")
+    t = spark.createDataFrame([("a", "u", late, "i1")], "adid string, uid string, visit_ts timestamp_ntz, iid string")
+    for unit in ("minute", "10 minutes", "hour", "day"):
+        got = asof.within_lookback(asof.last_touch(c, t, within_days=0, slice_unit=unit), 0)
+        assert [r["url"] for r in got.collect()] == ["x"], unit

@@ -9,6 +9,7 @@ a rerun of an empty hour still replaces it.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterable, Sequence
 
 import sys
@@ -54,14 +55,21 @@ def write_text(df: DataFrame, path: str, compression: str | None = None,
 def write_feed_tsv(df: DataFrame, path: str, staging: str, columns: Sequence[str] | None = None) -> None:
     """Replace ``path`` with the feed as headerless TSV part files.
 
-    The lines are first written to ``staging`` (a new folder of this run); the
-    earlier output is replaced only once that write has succeeded.
+    The lines are first written to a new folder of this run under ``staging``;
+    the earlier output is replaced only once that write has succeeded. Only
+    that new folder is removed afterwards.
     """
-    write_text(feed_lines(df, columns), staging)
+    own = _new_folder(staging)
+    write_text(feed_lines(df, columns), own)
     spark = df.sparkSession
-    spark.read.text(staging).write.mode("overwrite").text(path)
-    fs, hstaging = _jvm_fs(spark, staging)
-    fs.delete(hstaging, True)
+    spark.read.text(own).write.mode("overwrite").text(path)
+    fs, hown = _jvm_fs(spark, own)
+    fs.delete(hown, True)
+
+
+def _new_folder(parent: str) -> str:
+    """A folder name under ``parent`` that no earlier run can have used."""
+    return f"{parent.rstrip('/')}/run-{uuid.uuid4().hex}"
 
 
 def route_advertisers(df: DataFrame, known: DataFrame, adid: str = "adid") -> DataFrame:
@@ -121,19 +129,22 @@ def export_files(lines: DataFrame, root: str, staging: str, file_col: str = "fil
     ``lines`` has columns (file, line). Rows are hash-partitioned by file so
     that each file is written by one task, then moved to its name. Every name
     in ``expected`` exists afterwards, as an empty gzip when it has no lines.
+    The parts are staged in a new folder of this run under ``staging``, which
+    is the only folder removed afterwards.
     """
     spark = lines.sparkSession
-    (lines.repartition(F.col(file_col)).write.mode("overwrite").option("compression", GZIP)
-     .partitionBy(file_col).text(staging))
-    files = [values[0] for values in _leaf_folders(spark, staging, 1)]
+    own = _new_folder(staging)
+    (lines.repartition(F.col(file_col)).write.mode("errorifexists").option("compression", GZIP)
+     .partitionBy(file_col).text(own))
+    files = [values[0] for values in _leaf_folders(spark, own, 1)]
     targets = {f"{file_col}={_escape(f)}": f"{root}/{f}" for f in files}
-    written = _rename_single_parts(spark, staging, targets)
+    written = _rename_single_parts(spark, own, targets)
     for f in expected:
         if f"{root}/{f}" not in written:
             _empty_gzip(spark, f"{root}/{f}")
             written.append(f"{root}/{f}")
-    fs, hstaging = _jvm_fs(spark, staging)
-    fs.delete(hstaging, True)
+    fs, hown = _jvm_fs(spark, own)
+    fs.delete(hown, True)
     return written
 
 

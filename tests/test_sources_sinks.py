@@ -59,7 +59,8 @@ def test_feed_tsv_round_trip(spark, scratch):
     sinks.write_feed_tsv(df, out, os.path.join(scratch, "staging"))
     lines = sorted(r.value for r in spark.read.text(out).collect())
     assert lines == ["a b\t\tc d", "x\ty\tz"]
-    assert not os.path.exists(os.path.join(scratch, "staging"))
+    staging = os.path.join(scratch, "staging")
+    assert not os.path.exists(staging) or os.listdir(staging) == []
 
 
 def test_export_files_and_manifest(spark, scratch):

@@ -82,11 +82,17 @@ def latest_touch_second(events: DataFrame, touches: DataFrame, *, keys: Sequence
     both = both.withColumn("_in_slice", F.max(touch_time).over(in_slice))
     # Spark plans this branch apart from the conversions' branch (each prunes
     # the payload differently), so the events feeding it are read twice; the
-    # summary itself has one narrow row per (advertiser, visitor, slice).
-    summary = both.groupBy(*keys, "_slice").agg(F.max(touch_time).alias("_slice_max"))
+    # summary itself has one narrow row per (advertiser, visitor, slice) and is
+    # combined on the map side.
+    summary = both.groupBy(*keys, "_slice").agg(
+        F.max(touch_time).alias("_slice_max"),
+        F.count(F.when(F.col("_is_touch") == 0, F.lit(1))).alias("_events"))
     earlier = (Window.partitionBy(*keys).orderBy("_slice")
                .rowsBetween(Window.unboundedPreceding, -1))
-    prior = summary.select(*keys, "_slice", F.max("_slice_max").over(earlier).alias("_before"))
+    # Only slices holding conversions need their carry; the count of
+    # conversion rows says which, after the running maximum has seen every slice.
+    prior = (summary.select(*keys, "_slice", "_events", F.max("_slice_max").over(earlier).alias("_before"))
+             .filter(F.col("_events") > 0).drop("_events"))
     convs = both.filter(F.col("_is_touch") == 0).join(prior, [*keys, "_slice"], "inner")
     last = F.coalesce(F.col("_in_slice"), F.col("_before"))
     return (convs.select("_row.*", last.alias(out)).filter(F.col(out).isNotNull()))

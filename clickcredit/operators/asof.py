@@ -40,6 +40,8 @@ from pyspark.sql import functions as F
 from ..functions.times import calendar_days_between
 
 KEYS = ("adid", "uid")
+# Calendar units a slice can also be (date_trunc units).
+TRUNC_UNITS = ("minute", "hour", "day", "week", "month", "quarter", "year")
 
 
 def _not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -60,6 +62,9 @@ def latest_touch_second(events: DataFrame, touches: DataFrame, *, keys: Sequence
     ``within_days`` only touches that many calendar days back or fewer are
     considered (the caller applies the same lookback afterwards).
     """
+    if slice_unit not in TRUNC_UNITS and _minutes_per_slice(slice_unit) is None:
+        raise ValueError(f"slice_unit must be one of {', '.join(TRUNC_UNITS)} or 'N minutes' "
+                         f"with N dividing 60, not {slice_unit!r}")
     if within_days is not None and (slice_unit == "hour" or _minutes_per_slice(slice_unit)):
         return _latest_within_days_split(events, touches, keys=list(keys), conv_ts=conv_ts,
                                          visit_ts=visit_ts, out=out, days=within_days, unit=slice_unit)

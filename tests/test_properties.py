@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -118,3 +119,12 @@ def test_same_day_lookback_with_a_touch_in_the_last_hour(spark):
     for unit in ("minute", "10 minutes", "hour", "day"):
         got = asof.within_lookback(asof.last_touch(c, t, within_days=0, slice_unit=unit), 0)
         assert [r["url"] for r in got.collect()] == ["x"], unit
+
+
+def test_unknown_slice_units_are_refused(spark):
+    c, t = _frames(spark, [("a", "u", 60, "x")], [("a", "u", 0, "i1")])
+    for unit in ("7 minutes", "0 minutes", "fortnight"):
+        with pytest.raises(ValueError):
+            asof.last_touch(c, t, slice_unit=unit)
+        with pytest.raises(ValueError):
+            asof.last_touch(c, t, within_days=1, slice_unit=unit)

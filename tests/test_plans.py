@@ -29,6 +29,15 @@ def test_all_feeds_share_one_as_of_sort(spark, small_tables):
     assert "BroadcastNestedLoopJoin" not in _plan(df)
 
 
+def test_as_of_window_is_split_below_the_hour(spark, small_tables):
+    import re
+    plan = jobs.pv_conversion_feed(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    specs = re.findall(r"windowspecdefinition\(([^)]*)", plan)
+    assert specs, "no window in the feed plan"
+    assert any(re.match(r"adid#\d+, uid#\d+, _slice#\d+", spec) for spec in specs), specs
+    assert "minute(" in plan
+
+
 def test_backfill_equals_its_hourly_runs(spark, small_tables):
     logs = jobs._typed_logs(spark, small_tables)
     rules_df = jobs._rules(spark, small_tables)

@@ -146,9 +146,10 @@ def _minutes_per_slice(unit: str) -> int | None:
     if unit == "minute":
         return 1
     parts = unit.split()
-    if len(parts) == 2 and parts[1] == "minutes" and parts[0].isdigit() and 0 < int(parts[0]) and 60 % int(parts[0]) == 0:
-        return int(parts[0])
-    return None
+    if len(parts) != 2 or parts[1] != "minutes" or not parts[0].isdigit():
+        return None
+    width = int(parts[0])
+    return width if 0 < width and 60 % width == 0 else None
 
 
 def _slice_start(c: str, unit: str) -> Column:

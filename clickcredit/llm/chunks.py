@@ -89,3 +89,117 @@ def with_row(docs: DataFrame, text: str, fields: str) -> T.StructType:
     """A schema of `row`, as `chunked` makes it, and further fields."""
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row")).schema[0]
     return T.StructType([row, *T.StructType.fromDDL(fields)])
+
+
+# First question: which keys do enough documents hold to be worth a closer look? Only 48 bits of a
+# key are sent, so a few keys may be taken for others; the second question tells them apart.
+
+PROBE_BITS = 48
+SHIFT = np.uint64(64 - PROBE_BITS)
+#: Flags in a key's low bits. An operator gives the first its own meaning.
+MARKED, SEVERAL = np.uint64(1), np.uint64(2)
+ASKED = "bucket long, chunk long, keys binary, flags binary"
+ANSWERED = "chunk long, bucket long, hits binary"
+
+
+def flagged(keys: np.ndarray, marks: np.ndarray | bool = False) -> np.ndarray:
+    """Keys in order, with marks in the low bits."""
+    out = (keys >> SHIFT << SHIFT) | np.asarray(marks).astype(np.uint64)
+    out.sort()
+    return out
+
+
+def merged(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of ordered keys with flags, and the flags that hold for each."""
+    keys = flags >> SHIFT
+    first = np.flatnonzero(new_key(keys))
+    if not len(first):
+        return keys, keys
+    either = np.bitwise_or.reduceat(flags & (MARKED | SEVERAL), first)
+    return keys[first], either | np.where(np.diff(first, append=len(keys)) > 1, SEVERAL, np.uint64(0))
+
+
+def new_key(keys: np.ndarray) -> np.ndarray:
+    """Where an ordered key differs from the one before it."""
+    return np.diff(keys, prepend=~keys[:1]) != 0
+
+
+def member(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which keys are among the ordered known ones."""
+    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys if len(known) else np.zeros(len(keys), dtype=bool)
+
+
+def ask_seen(chunk: int, flags: np.ndarray, n_buckets: int) -> pa.Table:
+    keys, flags = merged(flags)
+    parts = slices(keys, n_buckets, PROBE_BITS)
+    return pa.table({"bucket": pa.array([b for b, _, _ in parts], pa.int64()), "chunk": pa.array([chunk] * len(parts), pa.int64()),
+                     "keys": pa.array([packed_keys(keys[i:j]) for _, i, j in parts], pa.binary()),
+                     "flags": pa.array([flags[i:j].astype(np.uint8).tobytes() for _, i, j in parts], pa.binary())})
+
+
+def answer_seen(table: pa.Table, wanted: np.uint64) -> pa.Table:
+    """For each chunk, a bit for each key it sent: do all flags in `wanted` hold over all chunks?"""
+    keys = [unpacked_keys(x) for x in table["keys"].to_pylist()]
+    flags = np.concatenate([(k << SHIFT) | np.frombuffer(x, dtype=np.uint8) for k, x in zip(keys, table["flags"].to_pylist())])
+    flags.sort()
+    known, flags = merged(flags)
+    known = known[flags & wanted == wanted]
+    return pa.table({"chunk": table["chunk"], "bucket": table["bucket"],
+                     "hits": pa.array([np.packbits(member(k, known)).tobytes() for k in keys], pa.binary())})
+
+
+def seen(keys: np.ndarray, flags: np.ndarray, answers: pa.Table, n_buckets: int) -> np.ndarray:
+    """Which of the keys the answers confirm; `flags` as they were sent."""
+    sent, bits = merged(flags)[0], dict(zip(answers["bucket"].to_pylist(), answers["hits"].to_pylist()))
+    known = [sent[i:j][np.unpackbits(np.frombuffer(bits[b], dtype=np.uint8), count=j - i).astype(bool)] for b, i, j in slices(sent, n_buckets, PROBE_BITS)]
+    return member(keys >> SHIFT, np.concatenate([*known, sent[:0]]))
+
+
+# Second question: which of the chunk's items does an equal one precede? Items are numbered within
+# the chunk in order of document and place.
+
+COMPARED = "bucket long, chunk long, keys binary, doc binary, place binary, at binary, again binary"
+LATER = "chunk long, again binary"
+
+
+def packed_order(at: np.ndarray) -> bytes:
+    return packed(np.diff(np.sort(at), prepend=0))
+
+
+def ask_first(chunk: int, keys: np.ndarray, at: np.ndarray, doc: np.ndarray, place: np.ndarray, n_buckets: int) -> pa.Table:
+    """Send the first item of each key. `at` rises; `doc` and `place` are by item number."""
+    order = np.argsort(keys, kind="stable")
+    keys, at = keys[order], at[order]
+    first = new_key(keys)
+    again, keys, at = at[~first], keys[first], at[first]
+    parts = slices(keys, n_buckets)
+    pack = lambda values: pa.array([*(packed(values[i:j]) for _, i, j in parts), b""], pa.binary())
+    # The last row needs no comparison: these items follow an equal one in their own chunk.
+    return pa.table({"bucket": pa.array([*(b for b, _, _ in parts), chunk % n_buckets], pa.int64()),
+                     "chunk": pa.array([chunk] * (len(parts) + 1), pa.int64()),
+                     "keys": pa.array([*(packed_keys(keys[i:j]) for _, i, j in parts), b""], pa.binary()),
+                     "doc": pack(doc[at]), "place": pack(place[at]), "at": pack(at),
+                     "again": pa.array([b""] * len(parts) + [packed_order(again)], pa.binary())})
+
+
+def answer_first(table: pa.Table) -> pa.Table:
+    """For each chunk, the numbers of its items that an equal one precedes."""
+    keys = [unpacked_keys(x) for x in table["keys"].to_pylist()]
+    doc, place, at = (np.concatenate([unpacked(x) for x in table[c].to_pylist()]) for c in ("doc", "place", "at"))
+    every = np.concatenate(keys)
+    order = np.lexsort((place, doc, every))
+    later = np.ones(len(every), dtype=bool)
+    later[order[new_key(every[order])]] = False
+    cuts = np.cumsum([0, *map(len, keys)])
+    again = [x or packed_order(at[i:j][later[i:j]]) for i, j, x in zip(cuts, cuts[1:], table["again"].to_pylist())]
+    return pa.table({"chunk": table["chunk"], "again": pa.array(again, pa.binary())})
+
+
+def numbers(answers: pa.Table) -> np.ndarray:
+    """Item numbers in the answers to a chunk."""
+    return np.concatenate([np.zeros(0, dtype=np.int64), *(np.cumsum(unpacked(x)) for x in answers["again"].to_pylist())])
+
+
+def ids(table: pa.Table) -> np.ndarray:
+    """Document ids of a chunk, a null one as the smallest."""
+    return table["doc"].fill_null(np.iinfo(np.int64).min).to_numpy()

@@ -16,33 +16,11 @@ from pyspark.sql import functions as F
 
 from clickcredit.llm import chunks, words
 
-#: A probe only has to rule out most windows: 48 bits of hash are sent, the exact step uses 64.
-PROBE_BITS = 48
-SHIFT = np.uint64(64 - PROBE_BITS)
-BLOCK, SEVERAL = np.uint64(1), np.uint64(2)
-
-
-def merged(flagged: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of sorted keys with flags in their low bits, and the flags that hold for each."""
-    keys = flagged >> SHIFT
-    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    if not len(first):
-        return keys, keys
-    flags = np.bitwise_or.reduceat(flagged & (BLOCK | SEVERAL), first)
-    return keys[first], flags | np.where(np.diff(first, append=len(keys)) > 1, SEVERAL, np.uint64(0))
-
-
-def member(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which keys are among the sorted known ones."""
-    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys if len(known) else np.zeros(len(keys), dtype=bool)
-
 
 def rolling_blocks(parts: words.Parts, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key of the rolling window at each word and whether it fits its text; the distinct keys with flags."""
+    """The rolling window at each word, whether it fits its text, and the fitting ones with blocks marked."""
     rolling, fits = words.windows(parts.hashes, block), parts.fits(block)
-    flagged = ((rolling >> SHIFT << SHIFT) | (parts.place[: len(rolling)] % block == 0))[fits]
-    flagged.sort()
-    return rolling >> SHIFT, fits, flagged
+    return rolling, fits, chunks.flagged(rolling[fits], parts.place[: len(rolling)][fits] % block == 0)
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -61,76 +39,34 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     n_buckets = chunks.bucket_count(size // 6)
     rows = chunks.chunked(docs, id_col, text, size).groupBy("chunk")
 
-    def ask(key: tuple, table: pa.Table) -> pa.Table:
-        keys, flags = merged(rolling_blocks(words.Parts(chunks.in_order(table)["body"]), block)[2])
-        parts = chunks.slices(keys, n_buckets, PROBE_BITS)
-        return pa.table({"bucket": pa.array([b for b, _, _ in parts], pa.int64()), "chunk": pa.array([key[0].as_py()] * len(parts), pa.int64()),
-                         "keys": pa.array([chunks.packed_keys(keys[i:j]) for _, i, j in parts], pa.binary()),
-                         "flags": pa.array([flags[i:j].astype(np.uint8).tobytes() for _, i, j in parts], pa.binary())})
-
-    def probe(table: pa.Table) -> pa.Table:
-        keys = [chunks.unpacked_keys(x) for x in table["keys"].to_pylist()]
-        flagged = np.concatenate([(k << SHIFT) | np.frombuffer(x, dtype=np.uint8) for k, x in zip(keys, table["flags"].to_pylist())])
-        flagged.sort()
-        known, flags = merged(flagged)
-        known = known[flags == (BLOCK | SEVERAL)]
-        return pa.table({"chunk": table["chunk"], "bucket": table["bucket"],
-                         "hits": pa.array([np.packbits(member(k, known)).tobytes() for k in keys], pa.binary())})
+    def probe(key: tuple, table: pa.Table) -> pa.Table:
+        flags = rolling_blocks(words.Parts(chunks.in_order(table)["body"]), block)[2]
+        return chunks.ask_seen(key[0].as_py(), flags, n_buckets)
 
     def extend(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         table = chunks.in_order(table)
         parts = words.Parts(table["body"])
-        rolling, fits, flagged = rolling_blocks(parts, block)
-        keys, bits = merged(flagged)[0], dict(zip(answers["bucket"].to_pylist(), answers["hits"].to_pylist()))
-        known = [keys[i:j][np.unpackbits(np.frombuffer(bits[b], dtype=np.uint8), count=j - i).astype(bool)]
-                 for b, i, j in chunks.slices(keys, n_buckets, PROBE_BITS)]
-        hit = fits & member(rolling, np.concatenate([*known, keys[:0]]))
-        before = np.concatenate([[0], np.cumsum(hit)])
+        rolling, fits, flags = rolling_blocks(parts, block)
+        hits = np.concatenate([[0], np.cumsum(fits & chunks.seen(rolling, flags, answers, n_buckets))])
         full = parts.fits(window)
-        near = np.flatnonzero(full & (before[window - block + 1 :][: len(full)] > before[: len(full)]))
-        whole = words.windows(parts.hashes, window)[near]
-        order = np.argsort(whole, kind="stable")
-        whole, near = whole[order], near[order]
-        first = np.diff(whole, prepend=~whole[:1]) != 0
-        again, whole, near = np.sort(near[~first]), whole[first], near[first]
-        ids = table["doc"].fill_null(np.iinfo(np.int64).min).to_numpy()[parts.owner[near]]
-        cut = chunks.slices(whole, n_buckets)
-        pack = lambda values: pa.array([*(chunks.packed(values[i:j]) for _, i, j in cut), b""], pa.binary())
-        # The last row needs no answer: within the chunk, these windows follow an equal one.
-        return pa.table({"bucket": pa.array([*(b for b, _, _ in cut), key[0].as_py() % n_buckets], pa.int64()),
-                         "chunk": pa.array([key[0].as_py()] * (len(cut) + 1), pa.int64()),
-                         "keys": pa.array([*(chunks.packed_keys(whole[i:j]) for _, i, j in cut), b""], pa.binary()),
-                         "doc": pack(ids), "place": pack(parts.place[near]), "at": pack(near),
-                         "again": pa.array([b""] * len(cut) + [chunks.packed(np.diff(again, prepend=0))], pa.binary())})
-
-    def earliest(table: pa.Table) -> pa.Table:
-        keys = [chunks.unpacked_keys(x) for x in table["keys"].to_pylist()]
-        doc, place, at = (np.concatenate([chunks.unpacked(x) for x in table[c].to_pylist()]) for c in ("doc", "place", "at"))
-        every = np.concatenate(keys)
-        order = np.lexsort((place, doc, every))
-        later = np.ones(len(every), dtype=bool)
-        later[order[np.diff(every[order], prepend=~every[order][:1]) != 0]] = False
-        cuts = np.cumsum([0, *map(len, keys)])
-        found = [np.sort(at[i:j][later[i:j]]) for i, j in zip(cuts, cuts[1:])]
-        again = [x or chunks.packed(np.diff(f, prepend=0)) for f, x in zip(found, table["again"].to_pylist())]
-        return pa.table({"chunk": table["chunk"], "again": pa.array(again, pa.binary())})
+        near = np.flatnonzero(full & (hits[window - block + 1 :][: len(full)] > hits[: len(full)]))
+        return chunks.ask_first(key[0].as_py(), words.windows(parts.hashes, window)[near], near, chunks.ids(table)[parts.owner], parts.place, n_buckets)
 
     def cut_out(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         table = chunks.in_order(table)
         parts = words.Parts(table["body"])
         step = np.zeros(len(parts.starts) + 1, dtype=np.int64)
-        for x in answers["again"].to_pylist():
-            at = np.cumsum(chunks.unpacked(x))
-            step[at] += 1
-            step[at + window] -= 1
+        at = chunks.numbers(answers)
+        step[at] += 1
+        step[at + window] -= 1
         kept = np.cumsum(step[:-1]) == 0
         body = words.texts_of(parts.data, parts.starts[kept], parts.ends[kept], parts.owner[kept], parts.n, b" ")
         removed = np.bincount(parts.owner[~kept], minlength=parts.n)
         return pa.table({"row": table["row"], "body": body, "n_words": pa.array(parts.count, pa.int64()), "n_removed": pa.array(removed, pa.int64())})
 
-    asked = rows.applyInArrow(ask, "bucket long, chunk long, keys binary, flags binary")
-    hits = asked.groupBy("bucket").applyInArrow(probe, "chunk long, bucket long, hits binary")
-    near = rows.cogroup(hits.groupBy("chunk")).applyInArrow(extend, "bucket long, chunk long, keys binary, doc binary, place binary, at binary, again binary")
-    again = near.groupBy("bucket").applyInArrow(earliest, "chunk long, again binary")
-    out = rows.cogroup(again.groupBy("chunk")).applyInArrow(cut_out, chunks.with_row(docs, text, "body string, n_words long, n_removed long"))
+    probed = rows.applyInArrow(probe, chunks.ASKED).groupBy("bucket")
+    hits = probed.applyInArrow(lambda t: chunks.answer_seen(t, chunks.MARKED | chunks.SEVERAL), chunks.ANSWERED)
+    near = rows.cogroup(hits.groupBy("chunk")).applyInArrow(extend, chunks.COMPARED).groupBy("bucket")
+    later = near.applyInArrow(chunks.answer_first, chunks.LATER)
+    out = rows.cogroup(later.groupBy("chunk")).applyInArrow(cut_out, chunks.with_row(docs, text, "body string, n_words long, n_removed long"))
     return chunks.restored(out, docs, text, F.col("body"), n_words="n_words", n_removed="n_removed")

@@ -92,9 +92,9 @@ class Parts:
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, kind: np.ndarray = WORD, lower: bool = False):
         self.n = len(texts)
-        self.data, begins = joined(texts, lower)
+        self.data, self.begins = joined(texts, lower)
         self.starts, self.ends = pieces(self.data, kind)
-        self.first = np.searchsorted(self.starts, begins)
+        self.first = np.searchsorted(self.starts, self.begins)
         self.count = np.diff(self.first)
         #: Which text each piece is from, and its place in that text.
         self.owner = np.repeat(np.arange(self.n), self.count)

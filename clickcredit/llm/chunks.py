@@ -32,10 +32,13 @@ def bucket_count(n_keys: int) -> int:
 
 def chunked(docs: DataFrame, id_col: str, text: str, size: int) -> DataFrame:
     """Columns `chunk`, `doc`, `body` and `row`, which holds every input column but the text."""
-    rest = [c for c in docs.columns if c != text]
     chunk = F.pmod(F.xxhash64(id_col, F.octet_length(text), F.substring(text, 1, 200)), F.lit(max(1, -(-size // CHUNK_BYTES))))
-    return docs.select(chunk.alias("chunk"), F.col(id_col).cast("long").alias("doc"), F.col(text).alias("body"),
-                       F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"))
+    return docs.select(chunk.alias("chunk"), F.col(id_col).cast("long").alias("doc"), *wrapped(docs, text))
+
+
+def wrapped(docs: DataFrame, text: str) -> list[Column]:
+    """The text as `body` and all other columns as `row`, so that no name of theirs can clash."""
+    return [F.col(text).alias("body"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row")]
 
 
 def in_order(chunk: pa.Table) -> pa.Table:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcredit.llm import repeats
+from clickcredit.llm import decontaminate, near_dup, repeats
+from clickcredit.llm import line_dedup as line_repeats
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,7 +22,11 @@ def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Every document's words inside 10-word windows of the benchmark, and which items they are from."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontaminate.find_benchmark(docs, table(spark, folder, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +34,8 @@ def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Every document's class of copies and near copies: five-word shingles, similarity of 0.8 or more."""
+    return near_dup.near_duplicates(table(spark, folder, "documents"), threshold=0.8, size=5)
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +47,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Documents without the lines that an earlier line equals but for one word at most."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return line_repeats.remove_repeated_lines(docs, min_words=6)
 
 
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:

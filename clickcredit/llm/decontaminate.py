@@ -92,7 +92,7 @@ def scanned(batch: pa.RecordBatch, known: Windows) -> pa.RecordBatch:
     new = np.ones(len(hit), dtype=bool)
     new[1:] = (np.diff(hit) != 1) | (np.diff(owner) != 0)
     first, runs = np.flatnonzero(new), owner[new]
-    last = np.append(first[1:], len(hit)) - 1
+    last = np.append(first[1:], len(hit))[: len(first)] - 1
     spans = pa.StructArray.from_arrays([pa.array(parts.place[hit[first]], pa.int64()), pa.array(parts.place[hit[last]] + 1, pa.int64())], ["first", "last"])
     offsets = np.searchsorted(runs, np.arange(parts.n + 1)).astype(np.int32)
     columns = {"row": batch.column("row"), "body": batch.column("body"), "n_words": pa.array(parts.count, pa.int64()),

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcredit.llm import decontaminate, near_dup, repeats
+from clickcredit.llm import decontaminate, near_dup, quality, repeats
 from clickcredit.llm import line_dedup as line_repeats
+from clickcredit.llm import url_filter as url_lists
+
+#: Hosts with all their subdomains, the start of the path, and what to do with such pages.
+SITES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,7 +43,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Every document's measurements, failure bits and verdict under the current policy."""
+    ledger = quality.quality_ledger(table(spark, folder, "documents").select("doc_id", "text"))
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         (~quality.passes("base")).alias("base_failed"), quality.passes("v1").alias("kept"), "failed")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +60,9 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Every page's URL, judged by the list of allowed and blocked sites."""
+    listed = spark.createDataFrame(SITES, "host string, path string, verdict string")
+    return url_lists.filter_urls(table(spark, folder, "pages").select("page_id", "url"), listed)
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcredit.llm import decontaminate, near_dup, quality, repeats
+from clickcredit.llm import decontaminate, mixing, near_dup, quality, repeats, secrets, surrogates
 from clickcredit.llm import line_dedup as line_repeats
 from clickcredit.llm import url_filter as url_lists
 
@@ -18,11 +18,17 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Every document's secrets: counts and a digest of those of known form, and all spans."""
+    found = secrets.find_secrets(table(spark, folder, "documents").select("doc_id", "text"), rate=0.001)
+    of = lambda kind: F.filter("secrets", lambda s: s["kind"] == kind)
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")],
+                        F.sha2(secrets.listed(known), 256).alias("base_sha256"), secrets.listed(F.col("secrets")).alias("spans"))
 
 
 def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Every document with its personal data replaced; in use, the key comes from a vault."""
+    return surrogates.replace_personal_data(table(spark, folder, "documents").select("doc_id", "text"), key="documents")
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +40,9 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Every document's slot in a mix that weighs sources by the square root of their bytes."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", F.octet_length("text").alias("n_bytes"))
+    return mixing.mix_sources(docs, power=0.5)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

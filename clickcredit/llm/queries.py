@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcredit.llm import decontaminate, mixing, near_dup, quality, repeats, secrets, surrogates
+from clickcredit.llm import context_mixing, decontaminate, mixing, near_dup, quality, repeats, secrets, surrogates
 from clickcredit.llm import line_dedup as line_repeats
 from clickcredit.llm import url_filter as url_lists
 
@@ -58,7 +58,11 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Every document's probability by a model that has not seen one document in seven."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = context_mixing.score_texts(docs, train=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:

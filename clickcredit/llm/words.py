@@ -115,7 +115,8 @@ def windows(words: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
-def texts_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, owner: np.ndarray, n: int, glue: bytes) -> pa.Array:
+def texts_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, owner: np.ndarray, n: int, glue: bytes,
+             kind: pa.DataType = pa.string()) -> pa.Array:
     """One text for each of `n` owners: its pieces in order, with `glue` (one byte) between them.
 
     `data[ends]` must be a separator byte, as it is for every piece of `joined` texts.
@@ -133,4 +134,4 @@ def texts_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, owner: np.n
     offsets = np.zeros(n + 1, dtype=np.int64)
     np.cumsum(size, out=offsets[1:])
     body = data[keep]
-    return pa.Array.from_buffers(pa.large_string(), n, [None, pa.py_buffer(offsets), pa.py_buffer(body)]).cast(pa.string())
+    return pa.Array.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(body)]).cast(kind)

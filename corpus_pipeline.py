@@ -1,7 +1,60 @@
-"""The stages that turn raw documents into a training mix; see `run`."""
-STAGES = []
+"""From raw documents to a training mix: quality, repeated lines, near copies, benchmarks, mixing.
 
+Each stage takes (spark, docs, folder of the tables) and returns a DataFrame, which `run` stores and
+reads again as the next stage's documents. All stages but the last return the columns of documents.
+"""
 
-def run(spark, sf_dir):
-    """Not built yet."""
-    raise NotImplementedError
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickcredit.llm import decontaminate, line_dedup, mixing, near_dup, quality
+from clickcredit.llm.storage import stored
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that pass every quality rule."""
+    return quality.quality_ledger(docs).where(quality.passes("v1")).select(*docs.columns)
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without lines seen earlier; those that lost every line with a word go."""
+    left = line_dedup.remove_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast("long"))
+    return left.select(*docs.columns)
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of copies and near copies: the one of smallest id."""
+    others = near_dup.near_duplicates(docs).where("class_id != doc_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+
+
+def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that hold no passage of the benchmark."""
+    return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents with their slot in the mix of sources, in that order."""
+    sized = docs.withColumn("n_bytes", F.octet_length("text"))
+    return mixing.mix_sources(sized).drop("n_bytes").orderBy("slot", "place")
+
+
+STAGES = [
+    ("quality rules", keep_good),
+    ("line dedup", drop_repeated_lines),
+    ("near duplicates", keep_one_of_each),
+    ("benchmark decontamination", drop_benchmark),
+    ("source mixing", mix),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the whole table of documents."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs

@@ -76,7 +76,9 @@ def quality_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     failed = reduce(lambda a, b: a.bitwiseOR(b), [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, rule in enumerate(RULES.values())])
     new = [*numbers, "n_repeat_words", "failed"]
     kept = [F.col("body").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c not in new]
-    return measured.withColumn("failed", failed).select(*kept, *new)
+    # A filter on the new columns is not pushed below a generator, where it would repeat their expressions.
+    one = F.inline(F.array(F.struct(*new)))
+    return measured.withColumn("failed", failed).select("row", "body", one).select(*kept, *new)
 
 
 def passes(policy: str) -> Column:

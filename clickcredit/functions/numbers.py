@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits, optional fraction and exponent,
 # or the words NaN and Infinity.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-SPECIAL_TEXT = r"^(NaN|[+-]?Infinity)$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+SPECIAL_TEXT = r"^(NaN|[+-]?Infinity)\z"
 
 
 def parse_decimal(c: str | Column) -> Column:

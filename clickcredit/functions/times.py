@@ -26,12 +26,15 @@ def parse_log_time(c: str | Column) -> Column:
 
     ts = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2),
                                   part(9, 2), part(11, 2), part(13, 2))
-    return F.when(s.rlike("^[0-9]{14}$"), ts)
+    return F.when(s.rlike(r"^[0-9]{14}\z"), ts)
 
 
 def format_time(c: str | Column, fmt: str = FEED_TIME_FORMAT) -> Column:
-    """Render a parsed time as text; null stays null."""
-    return F.date_format(_col(c), fmt)
+    """Render a parsed time as text; null stays null.
+
+    The feed layout is that of a cast to text, which no session zone can shift.
+    """
+    return _col(c).cast("timestamp_ntz").cast("string") if fmt == FEED_TIME_FORMAT else F.date_format(_col(c), fmt)
 
 
 def calendar_days_between(later: str | Column, earlier: str | Column) -> Column:

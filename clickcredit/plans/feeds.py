@@ -10,7 +10,6 @@ deduplicate unique visits, locate the event's IP and project the feed.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -126,18 +125,19 @@ def touch_time_bounds(events: Sequence[DataFrame], days: int) -> tuple | None:
     for ev in events:
         t = ev.select(F.col("conv_ts").alias("t")).filter(F.col("t").isNotNull())
         times = t if times is None else times.unionByName(t)
-    row = times.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
+    # As text, since a log may name years that Python's dates lack.
+    lo = F.date_sub(F.to_date(F.min("t")), days).cast("string")
+    row = times.agg(lo.alias("lo"), F.max("t").cast("string").alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
-    lo = datetime.combine(row["lo"].date() - timedelta(days=days), datetime.min.time())
-    return lo, row["hi"]
+    return row["lo"], row["hi"]
 
 
 def bound_touches(touches: DataFrame, bounds: tuple | None) -> DataFrame:
     """Touches inside the credit bounds (none when there are no events)."""
     if bounds is None:
         return touches.filter(F.lit(False))
-    lo, hi = (F.lit(b.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz") for b in bounds)
+    lo, hi = (F.lit(b).cast("timestamp_ntz") for b in bounds)
     return touches.filter((F.col("visit_ts") >= lo) & (F.col("visit_ts") < hi))
 
 

@@ -242,7 +242,7 @@ def test_pack_and_unpack_round_trip(spark):
 def test_touch_bounds_keep_every_touch_that_can_earn_credit(spark):
     ev = spark.createDataFrame([(T(2024, 1, 3, 0, 0, 0),), (T(2024, 1, 3, 5, 0, 0),), (None,)], "conv_ts timestamp_ntz")
     bounds = feeds.touch_time_bounds([ev], 1)
-    assert bounds == (T(2024, 1, 2), T(2024, 1, 3, 5))
+    assert tuple(map(T.fromisoformat, bounds)) == (T(2024, 1, 2), T(2024, 1, 3, 5))
     touches = spark.createDataFrame([(T(2024, 1, 1, 23, 59, 59),), (T(2024, 1, 2),), (T(2024, 1, 3, 4, 59, 59),),
                                      (T(2024, 1, 3, 5),)], "visit_ts timestamp_ntz")
     kept = sorted(r.visit_ts for r in feeds.bound_touches(touches, bounds).collect())

@@ -12,6 +12,13 @@ def tsv_field(c: str | Column) -> Column:
     return F.coalesce(F.regexp_replace(s.cast("string"), "[\t\r\n]", " "), F.lit(""))
 
 
+def decimal_text(c: str | Column) -> Column:
+    """A double as its shortest decimal text, never with an exponent (below 1e20)."""
+    s = (F.col(c) if isinstance(c, str) else c).cast("string")
+    plain = F.regexp_replace(s.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0*$", "$1")
+    return F.when(s.contains("E"), F.coalesce(plain, s)).otherwise(s)
+
+
 def tsv_line(cols: list[str | Column]) -> Column:
     """Fields joined by single tabs; no header, quoting or escaping."""
     return F.concat_ws("\t", *[tsv_field(c) for c in cols])

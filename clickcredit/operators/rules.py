@@ -182,7 +182,8 @@ def refresh_snapshot(fresh: DataFrame | None, previous: DataFrame | None, snapsh
 
     ``fresh`` is the active rule table just read (None when the read failed,
     in which case the previous snapshot stays current). A kind with under
-    ``min_rows`` fresh rows takes the previous snapshot's rows of that kind.
+    ``min_rows`` fresh rows takes the previous snapshot's rows of that kind,
+    but for rules that the fresh rows in use hold under another kind by now.
     """
     if fresh is None:
         if previous is None:
@@ -197,6 +198,7 @@ def refresh_snapshot(fresh: DataFrame | None, previous: DataFrame | None, snapsh
     short = (prev.select("_kind").distinct().join(counts, "_kind", "left")
              .filter(F.coalesce("_n", F.lit(0)) < min_rows).select("_kind"))
     keep_fresh = fresh.join(short, "_kind", "left_anti")
-    take_prev = prev.join(short, "_kind", "left_semi")
+    take_prev = (prev.join(short, "_kind", "left_semi")
+                 .join(keep_fresh.select("conversion_id"), "conversion_id", "left_anti"))
     return (keep_fresh.unionByName(take_prev).drop("_kind")
             .withColumn("snapshot_id", F.lit(snapshot_id)).select(*out_cols))

@@ -35,7 +35,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _typed(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    return typed_log(kind, feeds.spread(_table(spark, root, kind)))
+    return typed_log(kind, _table(spark, root, kind))
 
 
 def _rules(spark: SparkSession, root: str) -> DataFrame:
@@ -203,25 +203,25 @@ def rules_or_last_good(spark: SparkSession, root: str) -> DataFrame:
 
 def matching_pageviews(spark: SparkSession, root: str) -> DataFrame:
     """Page views matching at least one active PV rule of their advertiser."""
-    pv = feeds.spread(_table(spark, root, "pageviews"))
+    pv = _table(spark, root, "pageviews")
     return filter_matching(pv, kind_rule_sets(_rules(spark, root), ["PV"]))
 
 
 def first_pattern_tags(spark: SparkSession, root: str) -> DataFrame:
     """Matching page views with their winning PV pattern."""
-    pv = feeds.spread(_table(spark, root, "pageviews"))
+    pv = _table(spark, root, "pageviews")
     return tag_matches(pv, kind_rule_sets(_rules(spark, root), ["PV"])).drop("kind")
 
 
 def all_pattern_tags(spark: SparkSession, root: str) -> DataFrame:
     """Page views with every distinct PV pattern they match."""
-    pv = feeds.spread(_table(spark, root, "pageviews"))
+    pv = _table(spark, root, "pageviews")
     return tag_matches(pv, kind_rule_sets(_rules(spark, root), ["PV"]), match="all").drop("kind")
 
 
 def _attached(spark: SparkSession, root: str, source: str, kind: str, rule_scope: str = "advertiser",
               events: DataFrame | None = None) -> DataFrame:
-    ev = feeds.spread(_table(spark, root, source)) if events is None else events
+    ev = _table(spark, root, source) if events is None else events
     book = RuleBook(_rules(spark, root))
     by_event = source == "site_clicks"
     tagged = tag_matches(ev, kind_rule_sets(book, [kind]), by_event=by_event)
@@ -420,6 +420,17 @@ def hourly_conversion_run(spark: SparkSession, root: str) -> DataFrame:
     return stored.select(*feeds.RUN_COLUMNS)
 
 
+def hourly_run_pattern_scope(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly run with rules joined on pattern text alone, for all four kinds."""
+    from . import runs
+    logs = _typed_logs(spark, root)
+    ip_ranges, geo_names = _lookups(spark, root)
+    out = runs.work_folder(spark, "hourly-pattern")
+    stored = runs.run_hours(spark, logs, _rules(spark, root), ip_ranges, geo_names,
+                            [DEFAULT_HOUR], f"{out}/feeds", f"{out}/rules", rule_scope="pattern")
+    return stored.select(*feeds.RUN_COLUMNS)
+
+
 def conversion_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The hourly run over a week of delivery hours in one job, stored by hour and read back."""
     from . import runs

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import tsv_line
-from ..functions.times import calendar_days_between
+from ..functions.text import decimal_text, tsv_line
 from ..operators import rules as rule_ops
 from ..operators.periods import late_touches
 from ..session import work_folder as _work_folder
@@ -49,22 +48,25 @@ def select_hours(df: DataFrame, hours: Sequence[tuple[str, int]]) -> DataFrame:
 
 
 def backfill_rows(logs: dict[str, DataFrame], rules: DataFrame, ip_ranges: DataFrame,
-                  geo: DataFrame, hours: Sequence[tuple[str, int]]) -> DataFrame:
+                  geo: DataFrame, hours: Sequence[tuple[str, int]],
+                  rule_scope: str = "advertiser") -> DataFrame:
     """Feed rows of the listed delivery hours with dt and hr; unique visits per hour."""
     ev = {k: select_hours(logs[k], hours) for k in EVENT_LOGS}
     return feeds.all_feeds(ev["pageviews"], ev["site_clicks"], ev["order_events"], logs["touches"],
-                           rules, ip_ranges, geo, visit_scope=("dt", "hr"), keep_folder=True)
+                           rules, ip_ranges, geo, visit_scope=("dt", "hr"), rule_scope=rule_scope,
+                           keep_folder=True)
 
 
 def run_hours(spark: SparkSession, logs: dict[str, DataFrame], rules: DataFrame, ip_ranges: DataFrame,
-              geo: DataFrame, hours: Sequence[tuple[str, int]], table: str, snapshot_folder: str) -> DataFrame:
+              geo: DataFrame, hours: Sequence[tuple[str, int]], table: str, snapshot_folder: str,
+              rule_scope: str = "advertiser") -> DataFrame:
     """Compute and store the feeds of the listed hours; returns those hours as stored.
 
     Hours with no events, or kinds with no rows, still replace their
     partitions. The feed table is partitioned by dt, hr and kind.
     """
     snap = snapshot_rules(rules, snapshot_folder)
-    rows = backfill_rows(logs, snap, ip_ranges, geo, hours)
+    rows = backfill_rows(logs, snap, ip_ranges, geo, hours, rule_scope)
     requested = [(d, h, k) for d, h in hours for k in KIND_CODES]
     stored = sinks.replace_partitions(rows, table, ["dt", "hr", "kind"], requested)
     return select_hours(stored, hours).select("dt", "hr", *feeds.RUN_COLUMNS)
@@ -72,7 +74,7 @@ def run_hours(spark: SparkSession, logs: dict[str, DataFrame], rules: DataFrame,
 
 def _export_line(with_orders: bool) -> F.Column:
     cols = feeds.ORDER_FEED_COLUMNS if with_orders else feeds.FEED_COLUMNS
-    return tsv_line(cols)
+    return tsv_line([decimal_text(c) if c == "price" else c for c in cols])
 
 
 def feed_file_lines(rows: DataFrame) -> DataFrame:
@@ -133,22 +135,22 @@ def affected_hours(logs: dict[str, DataFrame]) -> DataFrame:
     A touch is late when delivered more than an hour after its visit hour; an
     event folder is affected when it holds an event of the touch's advertiser
     and visitor that is after the touch and at most one calendar day later.
-    The join runs on (advertiser, visitor, event day) with each late touch
-    offered to its own and the next day, so a busy visitor is split by day.
+    Each late touch is offered to its own and the next day. Of those a day is
+    offered, the earliest reaches every event that any of them reaches, so the
+    join has at most one touch per advertiser, visitor and day.
     """
     late = (late_touches(logs["touches"]).filter(F.col("adid").isNotNull() & F.col("uid").isNotNull()
                                                  & F.col("visit_ts").isNotNull())
             .select("adid", "uid", "visit_ts")
             .withColumn("_day", F.explode(F.array(F.to_date("visit_ts"),
                                                   F.date_add(F.to_date("visit_ts"), 1))))
-            .distinct())
+            .groupBy("adid", "uid", "_day").agg(F.min("visit_ts").alias("visit_ts")))
     out = None
     for source in EVENT_LOGS:
         ev = (logs[source].filter(F.col("conv_ts").isNotNull()).select("adid", "uid", "conv_ts", "dt", "hr")
               .withColumn("_day", F.to_date("conv_ts")))
         hit = (ev.join(late, ["adid", "uid", "_day"])
-               .filter((F.col("conv_ts") > F.col("visit_ts"))
-                       & (calendar_days_between("conv_ts", "visit_ts") <= 1))
+               .filter(F.col("conv_ts") > F.col("visit_ts"))
                .select(F.lit(source).alias("source"), "dt", "hr").distinct())
         out = hit if out is None else out.unionByName(hit)
     return out

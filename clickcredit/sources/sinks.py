@@ -19,8 +19,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import tsv_line
+from ..functions.text import decimal_text, tsv_line
 from ..operators.broadcast import checked_broadcast
+from ..session import work_folder
 
 GZIP = "gzip"
 
@@ -37,7 +38,8 @@ def _jvm_fs(spark: SparkSession, path: str):
 
 def feed_lines(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One TSV line per row: fields in order, null empty, tab/CR/LF as spaces."""
-    cols = list(columns or df.columns)
+    kinds = dict(df.dtypes)
+    cols = [decimal_text(c) if kinds[c] == "double" else c for c in columns or df.columns]
     return df.select(tsv_line(cols).alias("line"))
 
 
@@ -55,16 +57,25 @@ def write_text(df: DataFrame, path: str, compression: str | None = None,
 def write_feed_tsv(df: DataFrame, path: str, staging: str, columns: Sequence[str] | None = None) -> None:
     """Replace ``path`` with the feed as headerless TSV part files.
 
-    The lines are first written to a new folder of this run under ``staging``;
-    the earlier output is replaced only once that write has succeeded. Only
-    that new folder is removed afterwards.
+    The lines are first written to a new folder under ``staging``, which must be
+    on the same file system. Once that write has succeeded, the folders are
+    swapped by renaming; the earlier output is kept under ``staging`` as
+    ``replaced-<id>``.
     """
     own = _new_folder(staging)
     write_text(feed_lines(df, columns), own)
     spark = df.sparkSession
-    spark.read.text(own).write.mode("overwrite").text(path)
-    fs, hown = _jvm_fs(spark, own)
-    fs.delete(hown, True)
+    fs, hpath = _jvm_fs(spark, path)
+    _, hown = _jvm_fs(spark, own)
+    _, earlier = _jvm_fs(spark, f"{staging.rstrip('/')}/replaced-{uuid.uuid4().hex}")
+    fs.mkdirs(hpath.getParent())
+    replaces = fs.exists(hpath)
+    if replaces and not fs.rename(hpath, earlier):
+        raise RuntimeError(f"cannot replace {path}")
+    if not fs.rename(hown, hpath):
+        if replaces:
+            fs.rename(earlier, hpath)
+        raise RuntimeError(f"cannot move the new feed to {path}")
 
 
 def _new_folder(parent: str) -> str:
@@ -254,31 +265,37 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                        requested: Iterable[tuple], fmt: str = "parquet") -> DataFrame:
     """Overwrite exactly the ``requested`` partitions of a stored table; returns the table.
 
-    The result is computed once and kept on the executors' disks while the
-    partitions it has rows for are replaced by a dynamic overwrite; requested
+    Rows of other partitions are not written. The result is computed once, into
+    a work folder of this run, from which the partitions it has rows for are
+    replaced by a dynamic overwrite; requested
     partitions that came out empty are then overwritten with no rows, so
     stale output never survives a rerun. Other partitions are untouched. A
     rebalance by the partition columns lets adaptive execution split a large
     partition over several tasks and pack small ones together.
     """
-    from pyspark import StorageLevel
     from pyspark.sql import types as T
     spark = df.sparkSession
     schema = df.schema
-    rows = df.persist(StorageLevel.DISK_ONLY)
+    requested = [tuple(str(v) for v in values) for values in requested]
+    names = [f"_p{i}" for i in range(len(partition_by))]
+    wanted = spark.createDataFrame(requested, ", ".join(f"{n} string" for n in names))
+    same = [df[c].cast("string") == wanted[n] for c, n in zip(partition_by, names)]
+    own = work_folder(spark, "partitions")
+    df.join(wanted, same, "left_semi").write.parquet(own)
+    rows = spark.read.schema(schema).parquet(own)
     try:
         present = {tuple(str(v) for v in r) for r in rows.select(*partition_by).distinct().collect()}
         if present:
             (rows.hint("rebalance", *partition_by).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).format(fmt).save(path))
     finally:
-        rows.unpersist()
+        fs, hown = _jvm_fs(spark, own)
+        fs.delete(hown, True)
     empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name not in partition_by]))
     for values in requested:
-        key = tuple(str(v) for v in values)
-        if key in present:
+        if values in present:
             continue
-        leaf = "/".join(f"{c}={_escape(str(v))}" for c, v in zip(partition_by, values))
+        leaf = "/".join(f"{c}={_escape(v)}" for c, v in zip(partition_by, values))
         fs, hleaf = _jvm_fs(spark, f"{path}/{leaf}")
         if fs.exists(hleaf):
             empty.write.mode("overwrite").format(fmt).save(f"{path}/{leaf}")

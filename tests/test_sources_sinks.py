@@ -124,3 +124,44 @@ def test_touch_history_keeps_duplicates(spark):
     a = spark.createDataFrame([("x", 1)], "iid string, n int")
     b = spark.createDataFrame([(1, "x")], "n int, iid string")
     assert touch_history(a, b, a).count() == 3
+
+
+def test_replace_partitions_leaves_partitions_nobody_asked_for(spark, scratch):
+    table = os.path.join(scratch, "t")
+    first = spark.createDataFrame([("20240515", 10, "x"), ("20240515", 11, "y")], "dt string, hr int, v string")
+    sinks.replace_partitions(first, table, ["dt", "hr"], [("20240515", 10), ("20240515", 11)])
+    late = spark.createDataFrame([("20240515", 10, "x2"), ("20240515", 11, "late")], "dt string, hr int, v string")
+    stored = sinks.replace_partitions(late, table, ["dt", "hr"], [("20240515", 10)])
+    assert sorted((r.hr, r.v) for r in stored.collect()) == [(10, "x2"), (11, "y")]
+
+
+def test_failed_feed_leaves_the_earlier_one(spark, scratch):
+    out, staging = os.path.join(scratch, "feed"), os.path.join(scratch, "staging")
+    read = lambda: sorted(r.value for r in spark.read.text(out).collect())
+    sinks.write_feed_tsv(spark.createDataFrame([("old", 1.0)], "a string, price double"), out, staging)
+    bad = spark.range(1).select(F.raise_error(F.lit("made to fail")).cast("string").alias("a"))
+    try:
+        sinks.write_feed_tsv(bad, out, staging)
+    except Exception as error:
+        assert "made to fail" in str(error)
+    else:
+        raise AssertionError("the write should fail")
+    assert read() == ["old\t1.0"]
+    new = spark.createDataFrame([("1E5", 12345678.0), ("b", 0.0005), ("c", 12.5)], "a string, price double")
+    sinks.write_feed_tsv(new, out, staging)
+    assert read() == ["1E5\t12345678.0", "b\t0.0005", "c\t12.5"]
+
+
+def test_refreshed_rule_that_changed_its_kind_is_there_once(spark):
+    from clickcredit.operators.rules import RULE_COLUMNS, refresh_snapshot
+    from clickcredit.sources import schemas
+    from pyspark.sql import types as T
+
+    def rules(*rows):
+        fields = T.StructType([T.StructField(c, T.StringType()) for c in RULE_COLUMNS])
+        return spark.createDataFrame([tuple({"conversion_id": i, "calcindex": k, "status": "1"}.get(c) for c in RULE_COLUMNS) for i, k in rows], fields)
+
+    previous = rules(("1", "UV"), ("2", "UV"), ("3", "PV"), ("4", "PV"))
+    fresh = rules(("1", "PV"), ("3", "PV"), ("4", "PV"))
+    got = sorted((r.conversion_id, r.calcindex) for r in refresh_snapshot(fresh, previous, "s").collect())
+    assert got == [("1", "PV"), ("2", "UV"), ("3", "PV"), ("4", "PV")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Query parameters that carry a search term, in the order they are tried.
 SEARCH_PARAMS = ("wd", "query", "kw", "q")
 
-HOST_RE = r"^(?i:https?)://(?:[^/?#@]*@)?([^/?#:]*)"
+HOST_RE = r"^(?i:https?)://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]*)"
 
 
 def ref_host(ref: str | Column = "ref") -> Column:
@@ -19,7 +19,7 @@ def ref_host(ref: str | Column = "ref") -> Column:
 
 
 def _param(r: Column, name: str) -> Column:
-    query = F.regexp_extract(r, r"\?([^#]*)", 1)
+    query = F.regexp_extract(r, r"^[^?#]*\?([^#]*)", 1)
     pattern = rf"(?:^|&){name}=([^&]*)"
     return F.when(query.rlike(rf"(?:^|&){name}="), F.regexp_extract(query, pattern, 1))
 
@@ -27,8 +27,10 @@ def _param(r: Column, name: str) -> Column:
 def decode_component(raw: Column) -> Column:
     """'+' as space and %XX as UTF-8; null for bad escapes, %uXXXX or invalid UTF-8."""
     decoded = F.try_url_decode(raw)
-    bad_utf8 = (F.instr(decoded, "\ufffd") > 0) & (F.instr(raw, "\ufffd") == 0)
-    return F.when(~raw.rlike("%u") & ~bad_utf8, decoded)
+    # Invalid bytes decode to U+FFFD too, so there are more of them than the text names itself.
+    named = F.regexp_count(raw, F.lit("\ufffd|(?i:%EF%BF%BD)"))
+    good_utf8 = F.regexp_count(decoded, F.lit("\ufffd")) == named
+    return F.when(~raw.rlike("%(?![0-9A-Fa-f]{2})") & good_utf8, decoded)
 
 
 def ref_term(ref: str | Column = "ref") -> Column:

@@ -59,3 +59,11 @@ def test_referrer_enrichment_matches_python(spark, data_root, folder):
     assert rows
     for r in rows:
         assert (r.ref_host, r.ref_term, r.terms) == _expected(r.ref), r.ref
+
+
+def test_single_referrers(spark):
+    from clickcredit.functions.urls import ref_host, ref_term
+    cases = [("http://h/p#f?wd=shoes", "h", None), ("http://h/?wd=a%+1", "h", None), ("http://h/?wd=%EF%BF%BD", "h", "�"),
+             ("http://h/?wd=%EF%BF%BD%FF", "h", None), ("http://[FD00::1]:80/?q=a+b", "[fd00::1]", "a b"), ("http://h/?wd=%u4e2d", "h", None)]
+    rows = spark.createDataFrame([(c[0],) for c in cases], "ref string").select("ref", ref_host(), ref_term()).collect()
+    assert [tuple(r) for r in rows] == cases

@@ -1,5 +1,7 @@
 """Plan shape of the feeds and equality of a backfill with its hourly runs."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +62,11 @@ def test_matching_pv_and_uv_in_one_pass_equals_separate_feeds(spark, small_table
     pv = feeds.kind_feed("pv", logs["pageviews"], logs["touches"], rules_df, ip_ranges, geo_names)
     got = both.filter(F.col("kind") == "pv").select(*feeds.FEED_COLUMNS)
     assert bag(got.collect()) == bag(pv.collect())
+
+
+def test_rules_by_pattern_alone_keep_every_row_of_the_hourly_run(spark, small_tables):
+    def counted(job):
+        return Counter(tuple(r) for r in job(spark, small_tables).collect() if r.kind != "uv")
+
+    narrow, wide = counted(jobs.hourly_conversion_run), counted(jobs.hourly_run_pattern_scope)
+    assert narrow and not narrow - wide

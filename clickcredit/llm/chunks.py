@@ -30,10 +30,10 @@ def bucket_count(n_keys: int) -> int:
     return max(1, -(-n_keys // BUCKET_KEYS))
 
 
-def chunked(docs: DataFrame, id_col: str, text: str, size: int) -> DataFrame:
-    """Columns `chunk`, `doc`, `body` and `row`, which holds every input column but the text."""
+def chunked(docs: DataFrame, id_col: str, text: str, size: int, **more: Column) -> DataFrame:
+    """Columns `chunk`, `doc`, `body` and `row`, which holds every input column but the text, then `more`."""
     chunk = F.pmod(F.xxhash64(id_col, F.octet_length(text), F.substring(text, 1, 200)), F.lit(max(1, -(-size // CHUNK_BYTES))))
-    return docs.select(chunk.alias("chunk"), F.col(id_col).cast("long").alias("doc"), *wrapped(docs, text))
+    return docs.select(chunk.alias("chunk"), F.col(id_col).cast("long").alias("doc"), *wrapped(docs, text), *[x.alias(name) for name, x in more.items()])
 
 
 def wrapped(docs: DataFrame, text: str) -> list[Column]:

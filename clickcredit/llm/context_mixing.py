@@ -1,11 +1,14 @@
 """A language model by online logistic mixing of hashed-context bit predictors.
 
-A first decision tells whether a word follows that the training texts have at least twice; such a word
-has the probability of its count. All others are spelled bit by bit, by a model of the words seen once,
-which come closest to new ones. For every bit, counts of what followed the last one, two, three
-and four bytes of the word each give a prediction. Their logits are summed with weights that depend on
-how often the contexts were seen (the gate), and a table of outcomes refines the sum. Weights are learned online, each word judged as if one occurrence of it had not
-been counted, and averaged over the tasks. The size of the model is fixed by `SLOTS`.
+Every text is read as running bytes, and every byte is predicted bit by bit. The last one, two, three
+and four bytes, across word borders, and the word so far each give a prediction: how often either bit
+followed that context in the training texts. Their logits are summed with weights that depend on how
+often the two longest contexts were seen (the gate), and a table of outcomes refines the sum. Weights are
+learned online over all training texts, each occurrence judged as if it had not been counted, and
+averaged over the chunks.
+
+Counts lie in buckets by context hash, whose number follows the corpus. A chunk of texts asks for those
+of its own contexts. Places of a chunk with the same contexts and the same next byte are worked out once.
 """
 
 from __future__ import annotations
@@ -20,133 +23,139 @@ from pyspark.sql import functions as F
 from clickcredit.llm import chunks, words
 from clickcredit.llm.storage import stored
 
-SLOTS = 1 << 19
-ORDERS, GATES, STEPS = 4, 16, 33
-#: A longer word is spelled in pieces of so many bytes; what ends a word, and the token that ends a text.
-PIECE, STOP, END = 48, 32, b"\n"
-STEP_WORDS, RATE = 2048, 0.05
-#: How often training texts have a word that is not spelled.
-COMMON = 2
-#: The few weights are learned from about so many distinct training words, picked by hash.
-LEARN_WORDS = 200_000
-
-
-class Spelled:
-    """The bits of many words, one byte place at a time."""
-
-    def __init__(self, column: pa.Array):
-        raw = [w[i : i + PIECE] + (b" " if i + PIECE > len(w) else b"") for w in column.to_pylist() for i in range(0, len(w) + 1, PIECE)]
-        self.owner = np.repeat(np.arange(len(column)), pa.compute.binary_length(column).to_numpy(zero_copy_only=False) // PIECE + 1)
-        self.size = np.array([len(r) for r in raw])
-        self.bytes = np.frombuffer(b"".join(r.ljust(PIECE + 1, b"\0") for r in raw), dtype=np.uint8).reshape(-1, PIECE + 1)
-
-    def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each bit: the pieces that have it, its value, and the slot of each context."""
-        context = np.zeros((ORDERS, len(self.size)), dtype=np.uint64)
-        for place in range(PIECE + 1):
-            live = np.flatnonzero(self.size > place)
-            if not len(live):
-                return
-            byte = self.bytes[live, place].astype(np.uint64)
-            seed = context[:, live] * np.uint64(ORDERS) + np.arange(ORDERS, dtype=np.uint64)[:, None]
-            node = np.ones(len(live), dtype=np.uint64)
-            for shift in range(7, -1, -1):
-                bit = (byte >> np.uint64(shift)) & np.uint64(1)
-                yield live, bit.astype(np.int64), (words.mixed((seed << np.uint64(8)) + node) >> np.uint64(20)).astype(np.int64) % SLOTS
-                node = node * np.uint64(2) + bit
+#: Contexts of one to four bytes, then the word so far.
+BYTES = 4
+ORDERS, GATES, STEPS = BYTES + 1, 16, 33
+#: The symbol that ends a text; UTF-8 has no such byte.
+END = 255
+STEP_ITEMS, RATE = 8192, 0.2
+#: Bits of a context hash and of the symbol after it.
+CONTEXT_BITS, SYMBOL_BITS = 40, 8
+KEY_BITS = CONTEXT_BITS + SYMBOL_BITS
+SYMBOL = np.uint64(SYMBOL_BITS)
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values by first appearance, and which of them each value is. Much faster than sorting."""
+    found = pa.array(values).dictionary_encode()
+    return found.dictionary.to_numpy(), found.indices.to_numpy()
+
+
+def word_so_far(symbols: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A hash of what each place's word has before it."""
+    start = np.zeros(len(symbols), dtype=np.int64)
+    after = np.concatenate([begins[:-1], np.flatnonzero(~words.WORD[symbols[:-1]]) + 1])
+    start[after] = after
+    np.maximum.accumulate(start, out=start)
+    place = np.arange(len(symbols)) - start
+    weight = np.cumprod(np.full(int(place.max(initial=0)) + 1, words.MULTIPLIER), dtype=np.uint64)
+    total = np.zeros(len(symbols) + 1, dtype=np.uint64)
+    np.cumsum((symbols + np.uint64(1)) * weight[place], out=total[1:])
+    return total[:-1] - total[start]
+
+
+class Running:
+    """The different places of a chunk's texts: their contexts with the symbol that follows."""
+
+    def __init__(self, table: pa.Table):
+        data, begins = words.joined(table["body"])
+        self.n, size = len(begins) - 1, int(begins[-1])
+        symbols = data[:size]
+        symbols[begins[1:] - 1] = END
+        past = np.ndarray((size,), dtype="<u8", buffer=np.concatenate([np.zeros(8, dtype=np.uint8), symbols]), strides=(1,)) >> np.uint64(64 - 8 * BYTES)
+        for seen in range(BYTES):
+            # What lies before the start of a text is no context.
+            at = begins[:-1] + seen
+            at = at[at < begins[1:]]
+            past[at] &= ~np.uint64((1 << 8 * (BYTES - seen)) - 1)
+        prefix = word_so_far(symbols, begins)
+        #: Which item each byte is.
+        self.item = numbered((words.mixed(prefix * words.MULTIPLIER + past) >> SYMBOL << SYMBOL) | symbols)[1]
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(self.item), prepend=-1))
+        self.owner = np.repeat(np.arange(self.n), np.diff(begins))
+        self.times = np.bincount(self.item, weights=table["train"].to_numpy()[self.owner], minlength=len(first))
+        contexts = [past[first] >> np.uint64(8 * (BYTES - n)) for n in range(1, BYTES + 1)] + [prefix[first]]
+        keys = np.concatenate([words.mixed(words.mixed(c + np.uint64(i + 1)) + np.uint64(i + 1)) >> np.uint64(64 - CONTEXT_BITS) << SYMBOL | symbols[first] for i, c in enumerate(contexts)])
+        #: The different keys, in order, and where those of each item are.
+        found, at = numbered(keys)
+        order = np.argsort(found)
+        rank = np.empty(len(order), dtype=np.int64)
+        rank[order] = np.arange(len(order))
+        self.keys, self.at = found[order], rank[at].reshape(ORDERS, -1)
+
+    def key_times(self) -> np.ndarray:
+        """How often the training texts of the chunk have each key."""
+        return np.bincount(self.at.ravel(), weights=np.tile(self.times, ORDERS), minlength=len(self.keys)).astype(np.int64)
+
+
+def coded(counts: np.ndarray) -> np.ndarray:
+    """Counts in a byte each, within five percent."""
+    return np.round(8 * np.log2(counts + 1.0)).astype(np.uint8)
+
+
+COUNTS = (2 ** (np.arange(256) / 8) - 1).astype(np.float32)
+
+
+def followers(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For each ordered key, how often its symbol followed, then how often another left its path at each bit."""
+    out, inside = [n], n
+    for bit in range(1, SYMBOL_BITS + 1):
+        new = chunks.new_key(keys >> np.uint64(bit))
+        wider = np.add.reduceat(n, np.flatnonzero(new))[np.cumsum(new) - 1] if len(n) else n
+        out.append(wider - inside)
+        inside = wider
+    return np.stack(out)
+
+
+def mixed_logits(counts: np.ndarray, at: np.ndarray, weights: np.ndarray, without: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each bit of the items: the logits of what follows, the gate and the mixed logit.
+
+    `without` occurrences of each item are left out of the counts.
+    """
+    same = np.maximum(COUNTS[counts[0][at]] - without, 0)
+    for other in counts[1:]:
+        left = COUNTS[other[at]]
+        seen = np.minimum(np.log2(same[-2:] + left[-2:] + 1).astype(np.int64), 6) // 2
+        logits, gate = np.log((same + 0.2) / (left + 0.2)), seen[0] * 4 + seen[1]
+        yield logits, gate, np.clip((weights[gate].T * logits).sum(axis=0), -12, 12)
+        same = same + left
+
+
+def cell(gate: np.ndarray, logit: np.ndarray) -> np.ndarray:
+    """Place in the table of outcomes, by how sure the mix is of either bit."""
+    return gate * STEPS + np.round(np.abs(logit) * (STEPS - 1) / 12).astype(np.int64)
+
+
+def learn(running: Running, counts: np.ndarray) -> np.ndarray:
+    """A chunk's weights times its steps, its steps, and how often the likelier bit came and did not."""
+    weights, outcomes, n_steps = np.full((GATES, ORDERS), 0.3), np.zeros((2, GATES * STEPS)), 0
+    trained = np.flatnonzero(running.times)
+    parts = -(-len(trained) // STEP_ITEMS)
+    for part in range(parts):
+        # Common items come first in a chunk, so every step takes some from all over it.
+        items = trained[part::parts]
+        times, n_steps = running.times[items], n_steps + 1
+        for logits, gate, logit in mixed_logits(counts, running.at[:, items], weights, 1):
+            miss = times / (1 + np.exp(logit))
+            total = np.bincount(gate, weights=times, minlength=GATES) + 1
             for order in range(ORDERS):
-                context[order, live] = ((context[order, live] << np.uint64(8)) | byte) & np.uint64((1 << (8 * (order + 1))) - 1)
-
-
-def inputs(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The logit of each prediction, and the gate."""
-    seen = np.minimum(np.log2(zeros[2:] + ones[2:] + 1).astype(np.int64), 6) // 2
-    return np.log((ones + 0.2) / (zeros + 0.2)), seen[0] * 4 + seen[1]
-
-
-def mixed_logit(logits: np.ndarray, weights: np.ndarray, gate: np.ndarray) -> np.ndarray:
-    return np.clip((weights[gate].T * logits).sum(axis=0), -12, 12)
+                weights[:, order] += RATE * np.bincount(gate, weights=miss * logits[order], minlength=GATES) / total
+            where = cell(gate, logit)
+            for came in (0, 1):
+                outcomes[came] += np.bincount(where, weights=times * ((logit > 0) == came), minlength=GATES * STEPS)
+    return np.concatenate([weights.ravel() * n_steps, [n_steps], outcomes.ravel()])
 
 
-def bucket(logit: np.ndarray) -> np.ndarray:
-    return np.round((logit + 12) * (STEPS - 1) / 24).astype(np.int64)
-
-
-def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct tokens of each batch and how often training texts have them."""
-    for batch in chunks.small_batches(batches, "body"):
-        parts = words.Parts(batch.column("body"))
-        train = batch.column("train").to_numpy(zero_copy_only=False).astype(np.int64)
-        _, first, of = np.unique(parts.hashes, return_index=True, return_inverse=True)
-        count = np.bincount(of, weights=train[parts.owner], minlength=len(first)).astype(np.int64)
-        order = np.argsort(first)
-        first, count = first[order], count[order]
-        text = words.texts_of(parts.data, parts.starts[first], parts.ends[first], np.arange(len(first)), len(first), b" ", pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.concat_arrays([text, pa.array([END], pa.binary())]), pa.array(np.append(count, train.sum()))], names=["word", "n"])
-
-
-def context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often a zero and a one followed each context, over a whole task."""
-    table = np.zeros((ORDERS, 2, SLOTS))
-    for batch in batches:
-        spelled, n = Spelled(batch.column("word")), batch.column("n").to_numpy().astype(np.float64)
-        for live, bit, slots in spelled.bits():
-            for order in range(ORDERS):
-                np.add.at(table[order].reshape(-1), bit * SLOTS + slots[order], n[spelled.owner[live]])
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(ORDERS * 2)), pa.array([t.astype(np.float64).tobytes() for t in table.reshape(-1, SLOTS)], pa.binary())], names=["part", "data"])
-
-
-def added(table: pa.Table) -> pa.Table:
-    """The sum of equal parts of several tasks' tables."""
-    total = sum(np.frombuffer(x.as_py(), dtype=np.float64) for x in table["data"])
-    return pa.table({"part": table["part"][:1], "data": pa.array([total.tobytes()], pa.binary())})
-
-
-def learn(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One task's weights and outcomes, from one pass over its words."""
-    weights, outcomes, n_steps = np.full((GATES, ORDERS), 1 / ORDERS), np.zeros((2, GATES * STEPS)), 0
-    for whole in batches:
-        for at in range(0, len(whole), STEP_WORDS):
-            batch = whole.slice(at, STEP_WORDS)
-            spelled, n = Spelled(batch.column("word")), batch.column("n").to_numpy()
-            n_steps += 1
-            for live, bit, slots in spelled.bits():
-                times = n[spelled.owner[live]].astype(np.float64)
-                zeros, ones = (np.array([counts[o, b, slots[o]] for o in range(ORDERS)]) - (bit == b) for b in (0, 1))
-                logits, gate = inputs(np.maximum(zeros, 0), np.maximum(ones, 0))
-                logit = mixed_logit(logits, weights, gate)
-                miss = (bit - 1 / (1 + np.exp(-logit))) * times
-                total = np.bincount(gate, weights=times, minlength=GATES) + 1
-                for order in range(ORDERS):
-                    weights[:, order] += RATE * np.bincount(gate, weights=miss * logits[order], minlength=GATES) / total
-                np.add.at(outcomes, (bit, gate * STEPS + bucket(logit)), times)
-    yield pa.RecordBatch.from_arrays([pa.array([0, 1]), pa.array([(weights * n_steps).tobytes() + np.float64(n_steps).tobytes(), outcomes.tobytes()], pa.binary())], names=["part", "data"])
-
-
-def scores(column: pa.Array, model: tuple) -> np.ndarray:
-    """Log10 probability of each word."""
-    counts, weights, outcomes = model
-    spelled = Spelled(column)
-    out = np.zeros(len(spelled.size))
-    for live, bit, slots in spelled.bits():
-        logits, gate = inputs(*(np.array([counts[o, b, slots[o]] for o in range(ORDERS)]) for b in (0, 1)))
-        logit = mixed_logit(logits, weights, gate)
-        one = 1 / (1 + np.exp(-logit))
-        zeros, ones = outcomes[:, gate * STEPS + bucket(logit)]
-        one = (one + (ones + 20 * one) / (zeros + ones + 20)) / 2
-        out[live] += np.log10(np.where(bit == 1, one, 1 - one))
-    return np.bincount(spelled.owner, weights=out, minlength=len(column))
-
-
-def hashes_of(column: pa.Array) -> np.ndarray:
-    """Hashes of words, as `words.Parts` gives them."""
-    data, begins = words.joined(column)
-    return words.hashes(data, begins[:-1], begins[1:] - 1)
-
-
-def tables(df: DataFrame) -> dict[int, np.ndarray]:
-    """The summed tables, whose size does not depend on the input."""
-    return {r["part"]: np.frombuffer(r["data"]) for r in df.groupBy("part").applyInArrow(added, df.schema).collect()}
+def scores(running: Running, counts: np.ndarray, weights: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+    """Log10 probability of each text, with its end."""
+    out = np.zeros(running.at.shape[1])
+    for i in range(0, len(out), STEP_ITEMS):
+        for _, gate, logit in mixed_logits(counts, running.at[:, i : i + STEP_ITEMS], weights, 0):
+            sure = 1 / (1 + np.exp(-np.abs(logit)))
+            missed, came = outcomes[:, cell(gate, logit)]
+            sure = (sure + (came + 20 * sure) / (missed + came + 20)) / 2
+            out[i : i + STEP_ITEMS] += np.log10(np.where(logit > 0, sure, np.where(logit < 0, 1 - sure, 0.5)))
+    return np.bincount(running.owner, weights=out[running.item], minlength=running.n)
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -154,67 +163,72 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text: st
 
     Tokens are words and one end for each text. Returns the columns of `docs`, then `n_tokens`,
     `n_known` (tokens that training texts have), `train_tokens`, `base_score` (log10 probability by the
-    tokens' own counts, one added) and `score` (by the mixed model). A null text counts as empty. Input
-    columns of these names are replaced.
+    tokens' own counts, one added) and `score` (by the mixed model, over all bytes and the end). A null
+    text counts as empty. Input columns of these names are replaced.
     """
     size = chunks.text_bytes(docs, text)
-    n_buckets = chunks.bucket_count(size // 12)
-    marked = docs.select(F.col(text).alias("body"), F.coalesce(train, F.lit(True)).alias("train"))
-    vocabulary = stored(marked.mapInArrow(word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    known = vocabulary.where("n > 0")
-    n_train, n_distinct = (x or 0 for x in known.agg(F.sum("n"), F.count("*")).first())
-    n_common = known.where(F.col("n") >= COMMON).agg(F.sum("n")).first()[0] or 0
-    rare = known.where(F.col("n") < COMMON)
-    parts = tables(rare.mapInArrow(context_counts, "part long, data binary"))
-    counts = np.stack([parts.get(i, np.zeros(SLOTS)) for i in range(2 * ORDERS)]).reshape(ORDERS, 2, SLOTS).astype(np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
-    fitted = rare.where(F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < F.lit((LEARN_WORDS << 20) // max(n_distinct, LEARN_WORDS)))
-    learned = tables(fitted.mapInArrow(lambda b: learn(b, shared.value), "part long, data binary"))
-    weights = learned[0][:-1].reshape(GATES, ORDERS) / learned[0][-1] if learned and learned[0][-1] else np.full((GATES, ORDERS), 1 / ORDERS)
-    rest = docs.sparkSession.sparkContext.broadcast((weights, learned[1].reshape(2, -1) if learned else np.zeros((2, GATES * STEPS))))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = hashes_of(batch.column("word"))
-            order = np.argsort(keys)
-            n = batch.column("n").to_numpy()
-            often = n >= COMMON
-            score = np.log10(np.where(often, (n_common + 1) * (n / max(n_common, 1)), n_train - n_common + 1) / (n_train + 2))
-            score[~often] += scores(batch.column("word").filter(pa.array(~often)), (shared.value, *rest.value))
-            cut, n, score = chunks.slices(keys[order], n_buckets), n[order], score[order]
-            yield pa.RecordBatch.from_arrays([pa.array([b for b, _, _ in cut], pa.int64()), *(pa.array([x[i:j].tobytes() for _, i, j in cut], pa.binary()) for x in (keys[order], n, score))], names=["bucket", "keys", "n", "score"])
-
-    def tokens(table: pa.Table) -> tuple[words.Parts, np.ndarray]:
-        parts = words.Parts(table["body"])
-        return parts, np.unique(np.append(parts.hashes, hashes_of(pa.array([END], pa.binary()))))
+    n_buckets = chunks.bucket_count(size // 2)
+    trained = F.coalesce(train, F.lit(True))
+    n_ends = docs.where(trained).count()
+    # Several numbers are held for every byte of a chunk, so chunks are half as large as elsewhere.
+    rows = chunks.chunked(docs, id_col, text, 2 * size, train=trained).groupBy("chunk")
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        _, keys = tokens(chunks.in_order(table))
-        cut = chunks.slices(keys, n_buckets)
-        return pa.table({"bucket": pa.array([b for b, _, _ in cut], pa.int64()), "chunk": pa.array([key[0].as_py()] * len(cut), pa.int64()), "keys": pa.array([chunks.packed_keys(keys[i:j]) for _, i, j in cut], pa.binary())})
-
-    def answer(asked: pa.Table, words_of: pa.Table) -> pa.Table:
-        keys, n, score = (np.frombuffer(b"".join(words_of[c].to_pylist()), dtype=t) for c, t in (("keys", np.uint64), ("n", np.int64), ("score", np.float64)))
-        order = np.argsort(keys)
-        at = [order[np.searchsorted(keys, chunks.unpacked_keys(x), sorter=order)] for x in asked["keys"].to_pylist()]
-        return pa.table({"chunk": asked["chunk"], "bucket": asked["bucket"], "n": pa.array([chunks.packed(n[i]) for i in at], pa.binary()), "score": pa.array([score[i].astype(np.float32).tobytes() for i in at], pa.binary())})
+        """The chunk's keys and words with their counts; buckets of words follow those of contexts."""
+        table = chunks.in_order(table)
+        running, parts = Running(table), words.Parts(table["body"])
+        known, of = np.unique(parts.hashes, return_inverse=True)
+        n = np.bincount(of, weights=table["train"].to_numpy()[parts.owner], minlength=len(known)).astype(np.int64)
+        sent = [(b, running.keys[i:j], m[i:j]) for m in [running.key_times()] for b, i, j in chunks.slices(running.keys >> SYMBOL, n_buckets, CONTEXT_BITS)]
+        sent += [(n_buckets + b, known[i:j], n[i:j]) for b, i, j in chunks.slices(known, n_buckets)]
+        return pa.table({"bucket": pa.array([b for b, _, _ in sent], pa.int64()), "chunk": pa.array([key[0].as_py()] * len(sent), pa.int64()),
+                         "keys": pa.array([chunks.packed_keys(k) for _, k, _ in sent], pa.binary()), "n": pa.array([chunks.packed(m) for _, _, m in sent], pa.binary())})
+
+    def answer(key: tuple, table: pa.Table) -> pa.Table:
+        """For each chunk, the counts over all chunks; the first row also has the bucket's sums of words."""
+        asked = [chunks.unpacked_keys(x) for x in table["keys"].to_pylist()]
+        known, of = np.unique(np.concatenate(asked), return_inverse=True)
+        n = np.bincount(of, weights=np.concatenate([chunks.unpacked(x) for x in table["n"].to_pylist()]), minlength=len(known)).astype(np.int64)
+        of = np.split(of, np.cumsum([len(k) for k in asked])[:-1])
+        is_words = key[0].as_py() >= n_buckets
+        counts = None if is_words else coded(followers(known, n))
+        rest = [0] * (len(asked) - 1)
+        return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "counts": pa.array([chunks.packed(n[i]) if is_words else counts[:, i].tobytes() for i in of], pa.binary()),
+                         "n_words": pa.array([int(n.sum()) if is_words else 0, *rest], pa.int64()), "n_distinct": pa.array([int((n > 0).sum()) if is_words else 0, *rest], pa.int64())})
+
+    def answered(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Counts of the chunk's keys and of its words, in their order."""
+        answers = answers.sort_by("bucket")
+        both = [[x for b, x in zip(answers["bucket"].to_pylist(), answers["counts"].to_pylist()) if (b >= n_buckets) == is_words] for is_words in (False, True)]
+        return (np.concatenate([np.frombuffer(x, dtype=np.uint8).reshape(SYMBOL_BITS + 1, -1) for x in both[0]], axis=1),
+                np.concatenate([np.zeros(0, dtype=np.int64), *map(chunks.unpacked, both[1])]))
+
+    def fit(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
+        learned = learn(Running(chunks.in_order(table)), answered(answers)[0])
+        return pa.table({"place": pa.array(np.arange(len(learned))), "value": pa.array(learned)})
+
+    asked = rows.applyInArrow(ask, "bucket long, chunk long, keys binary, n binary")
+    answers = stored(asked.groupBy("bucket").applyInArrow(answer, "chunk long, bucket long, counts binary, n_words long, n_distinct long"), "counts")
+    n_words, n_distinct = (x or 0 for x in answers.agg(F.sum("n_words"), F.sum("n_distinct")).first())
+    n_train, n_distinct = n_words + n_ends, n_distinct + (n_ends > 0)
+    by_chunk = answers.select("chunk", "bucket", "counts").groupBy("chunk")
+    sums = np.zeros(GATES * ORDERS + 1 + 2 * GATES * STEPS)
+    for r in rows.cogroup(by_chunk).applyInArrow(fit, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).collect():
+        sums[r["place"]] = r["value"]
+    weights, n_steps, outcomes = np.split(sums, [GATES * ORDERS, GATES * ORDERS + 1])
+    weights = weights.reshape(GATES, ORDERS) / n_steps if n_steps[0] else np.full((GATES, ORDERS), 1 / ORDERS)
+    outcomes = outcomes.reshape(2, -1)
 
     def total(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         table = chunks.in_order(table)
-        parts, keys = tokens(table)
-        answers = answers.sort_by("bucket")
-        n = np.concatenate([chunks.unpacked(x) for x in answers["n"].to_pylist()])
-        score = np.concatenate([np.frombuffer(x, dtype=np.float32) for x in answers["score"].to_pylist()]).astype(np.float64)
-        at, end = np.searchsorted(keys, parts.hashes), np.searchsorted(keys, hashes_of(pa.array([END], pa.binary())))[0]
-        per_text = lambda x: np.bincount(parts.owner, weights=x[at], minlength=parts.n) + x[end]
-        base = np.log10(n + 1.0) - np.log10(n_train + n_distinct + 1.0)
-        return pa.table({"row": table["row"], "body": table["body"], "n_tokens": pa.array(parts.count + 1, pa.int64()), "n_known": pa.array(per_text((n > 0).astype(np.float64)).astype(np.int64)),
-                         "base_score": pa.array(per_text(base)), "score": pa.array(per_text(score))})
-
-    rows = chunks.chunked(docs, id_col, text, size).groupBy("chunk")
-    asked = rows.applyInArrow(ask, "bucket long, chunk long, keys binary")
-    by_bucket = vocabulary.mapInArrow(scored, "bucket long, keys binary, n binary, score binary").groupBy("bucket")
-    answers = asked.groupBy("bucket").cogroup(by_bucket).applyInArrow(answer, "chunk long, bucket long, n binary, score binary")
-    out = rows.cogroup(answers.groupBy("chunk")).applyInArrow(total, chunks.with_row(docs, text, "body string, n_tokens long, n_known long, base_score double, score double"))
+        counts, n = answered(answers)
+        parts = words.Parts(table["body"])
+        n = n[np.unique(parts.hashes, return_inverse=True)[1]]
+        per_text = lambda x, end: np.bincount(parts.owner, weights=x, minlength=parts.n) + end
+        base = lambda n: np.log10(n + 1.0) - np.log10(n_train + n_distinct + 1.0)
+        return pa.table({"row": table["row"], "body": table["body"], "n_tokens": pa.array(parts.count + 1, pa.int64()), "n_known": pa.array(per_text(n > 0, n_ends > 0).astype(np.int64)),
+                         "base_score": pa.array(per_text(base(n), base(n_ends))), "score": pa.array(scores(Running(table), counts, weights, outcomes))})
+
+    out = rows.cogroup(by_chunk).applyInArrow(total, chunks.with_row(docs, text, "body string, n_tokens long, n_known long, base_score double, score double"))
     out = out.withColumn("train_tokens", F.lit(n_train).cast("long"))
     return chunks.restored(out, docs, text, F.col("body"), **{c: c for c in ("n_tokens", "n_known", "train_tokens", "base_score", "score")})

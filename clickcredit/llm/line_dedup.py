@@ -4,7 +4,7 @@ A line's deletion neighbourhood is the line itself and the line with each one of
 Two lines are at most one word apart (one word replaced, added or dropped) exactly when they share a
 variant that leaves out the same place of both, or that is the whole of one of them. Variants are
 joined by hash, and the place each one leaves out is compared, which settles the distance. Only the
-earliest line is kept.
+earliest line is kept. Short lines go only if an earlier line has the very same words.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 6, id_col: str = "do
 
     Lines are compared by their words; what parts the words does not matter. Earlier means in a
     document of smaller id, or further up in the same one, removed or not. Lines of fewer than
-    `min_words` words always stay, as one word is much of them. Returns the columns of `docs` with the
+    `min_words` words go only as exact copies, as one word is much of them; lines without words stay. Returns the columns of `docs` with the
     lines left, unchanged and in order, as the text, then `n_lines` and `n_removed`. A null text has
     no lines and stays null; an empty one has one empty line. Null ids count as smallest. Rows that
     share an id are taken in the order of their texts. Input columns named like the two counts are
@@ -98,7 +98,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 6, id_col: str = "do
 
     def whole_lines(key: tuple, table: pa.Table) -> pa.Table:
         lines = Lines(chunks.in_order(table), min_words)
-        at = np.flatnonzero(lines.long)
+        at = np.flatnonzero(lines.n_words)
         return chunks.ask_first(key[0].as_py(), lines.whole(lines.sums())[at], at, lines.doc, lines.place, n_buckets)
 
     def variants(table: pa.Table, answers: pa.Table) -> tuple:

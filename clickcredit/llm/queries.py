@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcredit.llm import context_mixing, decontaminate, mixing, near_dup, quality, repeats, secrets, surrogates
+from clickcredit.llm import context_mixing, decontaminate, licenses, mixing, near_dup, quality, repeats, secrets, surrogates
 from clickcredit.llm import line_dedup as line_repeats
 from clickcredit.llm import url_filter as url_lists
 
@@ -81,3 +81,13 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the 20-word passages that appear earlier, as word counts and a digest of what is left."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs, window=20).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licenses: where names stand, the labels of names and notices, and how sure the best is."""
+    found = licenses.find_licenses(table(spark, folder, "documents").select("doc_id", "text"))
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    mention = F.when(F.size("mentions") > 0, licenses.MENTION).otherwise(0.0)
+    return found.select("doc_id", "n_words", F.size("mentions").cast("long").alias("n_base"), F.array_min("mentions.word").alias("first_word"), F.array_max("mentions.word").alias("last_word"),
+                        listed(F.col("mentions.label")).alias("base_labels"), listed(F.concat("mentions.label", "notices.label")).alias("labels"),
+                        F.greatest(mention, F.coalesce(F.array_max("notices.similarity"), F.lit(0.0))).alias("score"), "notices")

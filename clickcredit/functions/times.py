@@ -37,6 +37,17 @@ def format_time(c: str | Column, fmt: str = FEED_TIME_FORMAT) -> Column:
     return _col(c).cast("timestamp_ntz").cast("string") if fmt == FEED_TIME_FORMAT else F.date_format(_col(c), fmt)
 
 
+def slice_start(c: str | Column, minutes: int = 60) -> Column:
+    """Start of the part of an hour that holds a time; ``minutes`` divides 60.
+
+    It is put together from the time's own fields. ``date_trunc`` would read a
+    zone-less time in the session's zone and move it where clocks change.
+    """
+    t = _col(c)
+    begin = F.lit(0) if minutes == 60 else F.floor(F.minute(t) / minutes).cast("int") * minutes
+    return F.try_make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), begin, F.lit(0))
+
+
 def calendar_days_between(later: str | Column, earlier: str | Column) -> Column:
     """Calendar-date difference (not 24-hour spans) between two times."""
     return F.datediff(F.to_date(_col(later)), F.to_date(_col(earlier)))

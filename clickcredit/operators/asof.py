@@ -37,10 +37,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.times import calendar_days_between
+from ..functions.times import calendar_days_between, slice_start
 
 KEYS = ("adid", "uid")
-# Calendar units a slice can also be (date_trunc units).
+# Calendar units a slice can also be.
 TRUNC_UNITS = ("minute", "hour", "day", "week", "month", "quarter", "year")
 
 
@@ -124,7 +124,11 @@ def _latest_within_days(events: DataFrame, touches: DataFrame, *, keys: list[str
 
 
 def _trunc(unit: str, c: str) -> Column:
-    return F.date_trunc(unit, F.col(c)).cast("timestamp_ntz")
+    """Start of the calendar unit holding ``c``, whatever the session's zone."""
+    if unit in ("minute", "hour"):
+        return slice_start(c, 1 if unit == "minute" else 60)
+    day = F.to_date(F.col(c))
+    return (day if unit == "day" else F.trunc(day, unit)).cast("timestamp_ntz")
 
 
 def _later_hours_in_reach(visit_ts: str, days: int) -> Column:
@@ -153,12 +157,9 @@ def _minutes_per_slice(unit: str) -> int | None:
 
 
 def _slice_start(c: str, unit: str) -> Column:
-    """Start of the time slice holding ``c``: a date_trunc unit, or a sub-hour width."""
+    """Start of the time slice holding ``c``: a calendar unit, or a sub-hour width."""
     width = _minutes_per_slice(unit)
-    if width is None:
-        return _trunc(unit, c)
-    offset = F.floor(F.minute(F.col(c)) / width).cast("int") * width
-    return F.timestamp_add("MINUTE", offset, _trunc("hour", c))
+    return _trunc(unit, c) if width is None else slice_start(c, width)
 
 
 def _later_slices_in_hour(visit_ts: str, width: int) -> Column:

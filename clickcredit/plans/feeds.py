@@ -19,6 +19,7 @@ from ..operators.asof import last_touch, within_lookback
 from ..operators.geo import ip_locations
 from ..operators.matching import RuleBook, attach_rules, kind_rule_sets, tag_matches
 from ..operators.visits import unique_visits
+from ..sources.storage import stored
 
 # Columns of the PV, UV and click feeds, in file order.
 FEED_COLUMNS = ["conv_date", "original_url", "visit_date", "conv_url", "conversion_name",
@@ -153,24 +154,46 @@ def all_feeds(pageviews: DataFrame, site_clicks: DataFrame, orders: DataFrame, t
               rules: DataFrame, ip_ranges: DataFrame, geo: DataFrame, *,
               visit_scope: Sequence[str] | None = ("dt", "hr"), rule_scope: str = "advertiser",
               days: int | str | None = 1, keep_folder: bool = False) -> DataFrame:
-    """All four feeds in one plan, tagged by kind.
+    """All four feeds, tagged by kind.
 
-    Page views are matched against PV and UV rules in the same pass, the
-    three logs share a single as-of join, and locating happens once. Unique
-    visits are deduplicated within ``visit_scope`` (the delivery hour by
-    default). With ``keep_folder`` the event's dt and hr lead the columns.
+    The credited events of all kinds are worked out once and stored, since
+    unique visits are then deduplicated apart from the rest, within
+    ``visit_scope`` (the delivery hour by default). Locating happens once. With
+    ``keep_folder`` the event's dt and hr lead the columns.
+    """
+    credited = stored(credited_events(pageviews, site_clicks, orders, touches, rules, rule_scope=rule_scope, days=days), "credited")
+    return finished_feeds(credited, ip_ranges, geo, visit_scope=visit_scope, keep_folder=keep_folder)
+
+
+def credited_events(pageviews: DataFrame, site_clicks: DataFrame, orders: DataFrame, touches: DataFrame,
+                    rules: DataFrame, *, rule_scope: str = "advertiser", days: int | str | None = 1) -> DataFrame:
+    """Events of all three logs with their rules and the touches that earn credit, by rule kind.
+
+    Page views are matched against PV and UV rules in the same pass, and the
+    three logs share a single as-of join.
     """
     if isinstance(days, int):
         touches = bound_touches(touches, touch_time_bounds([pageviews, site_clicks, orders], days))
+    return credit(matched_logs(pageviews, site_clicks, orders, rules, rule_scope), touches, "all", days)
+
+
+def matched_logs(pageviews: DataFrame, site_clicks: DataFrame, orders: DataFrame, rules: DataFrame,
+                 rule_scope: str = "advertiser") -> DataFrame:
+    """Events of all three logs that match a rule, one row for each rule with the winning pattern."""
     book = RuleBook(rules)
     parts = [
         matched_events(pageviews, "pageviews", book, ["PV", "UV"], rule_scope=rule_scope),
         matched_events(site_clicks, "site_clicks", book, ["click"], rule_scope=rule_scope),
         matched_events(orders, "order_events", book, ["CV"], rule_scope=rule_scope),
     ]
-    conv = parts[0].unionByName(parts[1], allowMissingColumns=True) \
+    return parts[0].unionByName(parts[1], allowMissingColumns=True) \
                    .unionByName(parts[2], allowMissingColumns=True)
-    credited = credit(conv, touches, "all", days)
+
+
+def finished_feeds(credited: DataFrame, ip_ranges: DataFrame, geo: DataFrame, *,
+                   visit_scope: Sequence[str] | None = ("dt", "hr"), keep_folder: bool = False,
+                   also: Sequence[str] = ()) -> DataFrame:
+    """Feed rows of credited events; columns named in ``also`` are kept in front."""
     uv = unique_visits(credited.filter(F.col("kind") == "UV"), scope=visit_scope)
     rows = credited.filter(F.col("kind") != "UV").unionByName(uv)
     located = _locate(rows, ip_ranges, geo)
@@ -179,4 +202,5 @@ def all_feeds(pageviews: DataFrame, site_clicks: DataFrame, orders: DataFrame, t
     lead = [code.alias("kind")]
     if keep_folder:
         lead = [F.col("dt"), F.col("hr"), *lead]
+    lead = [*also, *lead]
     return located.select(*lead, *_feed_columns(with_orders=True))

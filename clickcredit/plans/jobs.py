@@ -368,14 +368,21 @@ def advertiser_routing(spark: SparkSession, root: str) -> DataFrame:
 # --- feeds -----------------------------------------------------------------
 
 def _feed(spark: SparkSession, root: str, kind: str, **kw) -> DataFrame:
+    from ..sources.sinks import write_feed
+    from . import runs
     source = {"pv": "pageviews", "uv": "pageviews", "cl": "site_clicks", "cv": "order_events"}[kind]
-    return feeds.kind_feed(kind, _typed(spark, root, source), _typed(spark, root, "touches"),
+    rows = feeds.kind_feed(kind, _typed(spark, root, source), _typed(spark, root, "touches"),
                            _rules(spark, root), _table(spark, root, "ip_ranges"),
                            _table(spark, root, "geo_names"), **kw)
+    out = runs.work_folder(spark, f"feed-{kind}")
+    if kind == "cv":
+        casts = reports.load_report(source, _table(spark, root, source)).filter(F.col("column") == "price")
+        casts.write.parquet(f"{out}/price-casts")
+    return write_feed(rows, f"{out}/feed", f"{out}/staging")
 
 
 def pv_conversion_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The page-view feed: matched, credited within one calendar day, located."""
+    """The page-view feed: matched, credited within one calendar day, located and stored."""
     return _feed(spark, root, "pv")
 
 
@@ -395,7 +402,7 @@ def click_conversion_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_conversion_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The order feed with order number, product and price."""
+    """The order feed with order number, product and price; failed price casts are counted beside it."""
     return _feed(spark, root, "cv")
 
 
@@ -539,3 +546,18 @@ def restate_late_hours(spark: SparkSession, root: str) -> DataFrame:
     out = runs.work_folder(spark, "restate")
     return runs.restate(spark, logs, _rules(spark, root), ip_ranges, geo_names,
                         f"{out}/feeds", f"{out}/rules")
+
+
+def late_click_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered conversion rows to remove and to add once late ad clicks are known, for all hours."""
+    from .corrections import late_click_corrections as corrections
+    return corrections(_typed_logs(spark, root), _rules(spark, root), *_lookups(spark, root))
+
+
+def delivered_text_run(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered lines of all logs loaded into typed tables, then the feeds of every hour they hold."""
+    from . import runs
+    from .delivery import run_delivered
+    out = runs.work_folder(spark, "delivered")
+    return run_delivered(spark, _table(spark, root, "delivered_lines"), _rules(spark, root), *_lookups(spark, root),
+                         f"{out}/logs", f"{out}/feeds", f"{out}/rules")

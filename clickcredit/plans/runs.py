@@ -63,9 +63,11 @@ def run_hours(spark: SparkSession, logs: dict[str, DataFrame], rules: DataFrame,
     """Compute and store the feeds of the listed hours; returns those hours as stored.
 
     Hours with no events, or kinds with no rows, still replace their
-    partitions. The feed table is partitioned by dt, hr and kind.
+    partitions. The feed table is partitioned by dt, hr and kind. Rules set aside
+    for their patterns are stored beside the snapshot, as ``<folder>-quarantine``.
     """
     snap = snapshot_rules(rules, snapshot_folder)
+    rule_ops.quarantined_rules(snap).write.mode("errorifexists").parquet(f"{snapshot_folder.rstrip('/')}-quarantine")
     rows = backfill_rows(logs, snap, ip_ranges, geo, hours, rule_scope)
     requested = [(d, h, k) for d, h in hours for k in KIND_CODES]
     stored = sinks.replace_partitions(rows, table, ["dt", "hr", "kind"], requested)

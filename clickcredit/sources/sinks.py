@@ -64,7 +64,18 @@ def write_feed_tsv(df: DataFrame, path: str, staging: str, columns: Sequence[str
     """
     own = _new_folder(staging)
     write_text(feed_lines(df, columns), own)
-    spark = df.sparkSession
+    _swap_in(df.sparkSession, own, path, staging)
+
+
+def write_feed(df: DataFrame, path: str, staging: str) -> DataFrame:
+    """Replace ``path`` with the feed as Parquet, as ``write_feed_tsv`` does; returns what is stored."""
+    own = _new_folder(staging)
+    df.write.mode("errorifexists").parquet(own)
+    _swap_in(df.sparkSession, own, path, staging)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _swap_in(spark: SparkSession, own: str, path: str, staging: str) -> None:
     fs, hpath = _jvm_fs(spark, path)
     _, hown = _jvm_fs(spark, own)
     _, earlier = _jvm_fs(spark, f"{staging.rstrip('/')}/replaced-{uuid.uuid4().hex}")

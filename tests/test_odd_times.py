@@ -28,3 +28,23 @@ def test_feed_times_do_not_follow_the_session_zone(spark):
         assert spark.range(1).select(format_time(parse_log_time(F.lit("20240310023000")))).first()[0] == "2024-03-10 02:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_no_session_zone_moves_slices_and_hours(spark):
+    """Clocks went forward at 02:00 on this day in New York, so 02:45 does not exist there."""
+    from datetime import datetime
+
+    from clickcredit.operators import asof, periods
+
+    events = spark.createDataFrame([("1", "u", datetime(2024, 3, 10, 2, 45))], "adid string, uid string, conv_ts timestamp_ntz")
+    touches = spark.createDataFrame([("1", "u", datetime(2024, 3, 10, 3, 35), "later"), ("1", "u", datetime(2024, 3, 10, 1, 50), "earlier")],
+                                    "adid string, uid string, visit_ts timestamp_ntz, iid string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for days in (None, 1):
+            for unit in ("10 minutes", "hour", "day"):
+                assert [r["iid"] for r in asof.last_touch(events, touches, within_days=days, slice_unit=unit).collect()] == ["earlier"]
+        assert periods.with_period(events).first()["hour_start"] == datetime(2024, 3, 10, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

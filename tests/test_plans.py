@@ -14,26 +14,33 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["pv_conversion_feed", "uv_conversion_feed", "click_conversion_feed",
-                                  "order_conversion_feed"])
-def test_feeds_use_no_python_udf_cartesian_or_nested_loop(spark, small_tables, name):
-    plan = _plan(getattr(jobs, name)(spark, small_tables))
+SOURCES = {"pv": "pageviews", "uv": "pageviews", "cl": "site_clicks", "cv": "order_events"}
+
+
+def _feed(spark, root, kind):
+    logs = jobs._typed_logs(spark, root)
+    return feeds.kind_feed(kind, logs[SOURCES[kind]], logs["touches"], jobs._rules(spark, root), *jobs._lookups(spark, root))
+
+
+@pytest.mark.parametrize("kind", SOURCES)
+def test_feeds_use_no_python_udf_cartesian_or_nested_loop(spark, small_tables, kind):
+    plan = _plan(_feed(spark, small_tables, kind))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
 
 
-def test_all_feeds_share_one_as_of_sort(spark, small_tables):
+def test_every_event_log_is_read_once_for_all_feeds(spark, small_tables):
     logs = jobs._typed_logs(spark, small_tables)
-    df = feeds.all_feeds(logs["pageviews"], logs["site_clicks"], logs["order_events"], logs["touches"],
-                         jobs._rules(spark, small_tables), *jobs._lookups(spark, small_tables))
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("RepartitionByExpression") == 0
-    assert "BroadcastNestedLoopJoin" not in _plan(df)
+    df = feeds.credited_events(logs["pageviews"], logs["site_clicks"], logs["order_events"], logs["touches"], jobs._rules(spark, small_tables))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for name in ("pageviews", "site_clicks", "order_events"):
+        assert plan.count(f"/{name}.parquet") == 1, name
+    assert plan.count("_in_slice#") and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_as_of_window_is_split_below_the_hour(spark, small_tables):
     import re
-    plan = jobs.pv_conversion_feed(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    plan = _feed(spark, small_tables, "pv")._jdf.queryExecution().optimizedPlan().toString()
     specs = re.findall(r"windowspecdefinition\(([^)]*)", plan)
     assert specs, "no window in the feed plan"
     assert any(re.match(r"adid#\d+, uid#\d+, _slice#\d+", spec) for spec in specs), specs

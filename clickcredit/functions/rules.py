@@ -33,6 +33,19 @@ def pattern_bytes(url: str | Column = "url") -> Column:
     return F.octet_length(F.col(url) if isinstance(url, str) else url)
 
 
+def needed_text(pattern: str | Column = "url") -> Column:
+    """The longest text that every match of a pattern holds; empty when it isn't plain to see.
+
+    Looking for it is much cheaper than compiling the pattern, which Java does
+    for each URL. Patterns with groups, classes, counts or escapes need nothing.
+    """
+    p = F.col(pattern) if isinstance(pattern, str) else pattern
+    # Dots stand for anything, and what a quantifier follows may be missing.
+    pieces = F.split(p, r"(?s).[*?+]+|\.")
+    longest = F.array_max(F.transform(pieces, lambda x: F.struct(F.length(x).alias("n"), x.alias("text"))))["text"]
+    return F.when(p.rlike(r"[|()\[\]{}\\^$]"), F.lit("")).otherwise(longest)
+
+
 def java_full_match(pattern: Column, text: Column) -> Column:
     """True when the Java regex matches the whole text, false when not, null when invalid.
 

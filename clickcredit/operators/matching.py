@@ -3,18 +3,20 @@
 Each advertiser's patterns are gathered into one ordered list (a few dozen at
 most) and joined to the events by advertiser (and event id for site clicks)
 with a size-checked broadcast, so the event side never shuffles. Every URL is
-tested once per candidate pattern with Java whole-text regex semantics; the
-first pattern in priority order wins.
+tested once per candidate pattern with Java whole-text regex semantics, if it
+holds the text that the pattern needs; the first pattern in priority order
+wins. No match is lost to Java's stack: see ``functions.looping``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.rules import java_full_match
+from ..functions.looping import REPEATED_GROUP, SAFE_CHARACTERS, matched_looping
+from ..functions.rules import java_full_match, needed_text
 from .broadcast import checked_broadcast
 from .rules import prioritise_patterns, rule_sets, usable_rules, with_kind
 
@@ -29,16 +31,22 @@ class RuleBook:
 
     def __init__(self, rules: DataFrame):
         self.rules = with_kind(usable_rules(rules))
+        # Few rule sets repeat a group; only those pay for the second matcher.
+        self.loops = not rules.filter(F.col("url").rlike(REPEATED_GROUP)).isEmpty()
         self._sets: dict[tuple[str, ...], DataFrame] = {}
         self._lookup: DataFrame | None = None
 
     def sets(self, kinds: Sequence[str]) -> DataFrame:
-        """Ordered pattern lists per (kind, advertiser_id, eventid) of the given kinds."""
+        """Ordered pattern lists per (kind, advertiser_id, eventid) of the given kinds.
+
+        If any pattern repeats a group, ``loops`` says which lists hold such.
+        """
         key = tuple(kinds)
         if key not in self._sets:
             patterns = (self.rules.filter(F.col("kind").isin(list(kinds)))
                         .select("kind", "url", "advertiser_id", "eventid", "convday").distinct())
-            self._sets[key] = rule_sets(prioritise_patterns(patterns))
+            sets = rule_sets(prioritise_patterns(patterns))
+            self._sets[key] = sets.withColumn("loops", F.exists("patterns", lambda p: p["url"].rlike(REPEATED_GROUP))) if self.loops else sets
         return self._sets[key]
 
     def lookup(self) -> DataFrame:
@@ -65,16 +73,32 @@ def kind_rule_sets(rules: DataFrame | RuleBook, kinds: Sequence[str]) -> DataFra
 
 
 def _join_sets(events: DataFrame, sets: DataFrame, by_event: bool) -> DataFrame:
+    prepared = F.transform("patterns", lambda p: F.struct(p["url"].alias("url"), needed_text(p["url"]).alias("needed")))
     s = checked_broadcast(sets.withColumnRenamed("eventid", "_rule_eventid")
-                          .withColumnRenamed("kind", "_kind"))
+                          .withColumnRenamed("kind", "_kind").withColumnRenamed("loops", "_rule_loops").withColumn("patterns", prepared))
     cond = events["adid"] == s["advertiser_id"]
     if by_event:
         cond = cond & (events["eventid"] == s["_rule_eventid"])
     return events.filter(F.col("url").isNotNull()).join(s, cond, "inner")
 
 
-def _matches(url: str = "url"):
-    return lambda p: java_full_match(p["url"], F.col(url))
+def _matches(p: Column) -> Column:
+    """Whether a pattern matches the row's URL; a valid pattern that gives no answer stops the job."""
+    failed = F.raise_error(F.concat(F.lit("cannot evaluate the pattern "), p["url"])).cast("boolean")
+    return F.contains(F.col("url"), p["needed"]) & F.coalesce(java_full_match(p["url"], F.col("url")), failed)
+
+
+def _with_hits(joined: DataFrame) -> DataFrame:
+    """Adds ``_hits``, the row's patterns that match its URL, in priority order."""
+    hits = F.filter("patterns", _matches)
+    if "_rule_loops" not in joined.columns:
+        return joined.withColumn("_hits", hits)
+    long = F.col("_rule_loops") & (F.length("url") > SAFE_CHARACTERS)
+    looping = F.transform("patterns", lambda p: F.when(p["url"].rlike(REPEATED_GROUP), p["url"]))
+    looked = joined.filter(long).withColumn("_loops", matched_looping("url", looping))
+    either = F.zip_with("patterns", "_loops", lambda p, matched: F.when(F.when(matched.isNotNull(), matched).otherwise(_matches(p)), p))
+    looked = looked.withColumn("_hits", F.filter(either, lambda p: p.isNotNull())).drop("_loops")
+    return joined.filter(~long).withColumn("_hits", hits).unionByName(looked)
 
 
 def filter_matching(events: DataFrame, sets: DataFrame, by_event: bool = False) -> DataFrame:
@@ -84,7 +108,7 @@ def filter_matching(events: DataFrame, sets: DataFrame, by_event: bool = False)
     rule's event id. ``sets`` must hold a single kind.
     """
     joined = _join_sets(events, sets, by_event)
-    return joined.filter(F.exists("patterns", _matches())).select(*events.columns)
+    return _with_hits(joined).filter(F.size("_hits") > 0).select(*events.columns)
 
 
 def tag_matches(events: DataFrame, sets: DataFrame, match: str = "first",
@@ -96,8 +120,8 @@ def tag_matches(events: DataFrame, sets: DataFrame, match: str = "first",
     ``kind`` and ``pattern``; events that match nothing are dropped. Several
     kinds in ``sets`` are matched in the same pass over the events.
     """
-    joined = _join_sets(events, sets, by_event)
-    hits = F.filter("patterns", _matches())
+    joined = _with_hits(_join_sets(events, sets, by_event))
+    hits = F.col("_hits")
     cols = [*events.columns, F.col("_kind").alias("kind")]
     if match == "first":
         winner = F.get(hits, 0)["url"]

@@ -561,3 +561,21 @@ def delivered_text_run(spark: SparkSession, root: str) -> DataFrame:
     out = runs.work_folder(spark, "delivered")
     return run_delivered(spark, _table(spark, root, "delivered_lines"), _rules(spark, root), *_lookups(spark, root),
                          f"{out}/logs", f"{out}/feeds", f"{out}/rules")
+
+
+def _orders_and_touches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    from ..operators import journeys
+    lines = filter_matching(_typed(spark, root, "order_events"), kind_rule_sets(_rules(spark, root), ["CV"]))
+    return journeys.order_times(lines), journeys.path_touches(_typed(spark, root, "touches"))
+
+
+def attribution_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Each source's orders by last click, first click and equal shares, per advertiser."""
+    from ..operators import journeys
+    return journeys.compare_models(*_orders_and_touches(spark, root))
+
+
+def removal_effect_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Orders each advertiser would lose without each source of ad clicks, and credit in proportion."""
+    from ..operators import journeys
+    return journeys.removal_effects(journeys.journey_moves(*_orders_and_touches(spark, root)))

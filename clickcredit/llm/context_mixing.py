@@ -58,7 +58,7 @@ class Running:
     """The different places of a chunk's texts: their contexts with the symbol that follows."""
 
     def __init__(self, table: pa.Table):
-        data, begins = words.joined(table["body"])
+        data, begins = words.joined(table["body"], lower=True)
         self.n, size = len(begins) - 1, int(begins[-1])
         symbols = data[:size]
         symbols[begins[1:] - 1] = END
@@ -161,7 +161,7 @@ def scores(running: Running, counts: np.ndarray, weights: np.ndarray, outcomes:
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text by a model of the texts for which `train` is true.
 
-    Tokens are words and one end for each text. Returns the columns of `docs`, then `n_tokens`,
+    A-Z are lower-cased. Tokens are words and one end for each text. Returns the columns of `docs`, then `n_tokens`,
     `n_known` (tokens that training texts have), `train_tokens`, `base_score` (log10 probability by the
     tokens' own counts, one added) and `score` (by the mixed model, over all bytes and the end). A null
     text counts as empty. Input columns of these names are replaced.
@@ -176,7 +176,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text: st
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         """The chunk's keys and words with their counts; buckets of words follow those of contexts."""
         table = chunks.in_order(table)
-        running, parts = Running(table), words.Parts(table["body"])
+        running, parts = Running(table), words.Parts(table["body"], lower=True)
         known, of = np.unique(parts.hashes, return_inverse=True)
         n = np.bincount(of, weights=table["train"].to_numpy()[parts.owner], minlength=len(known)).astype(np.int64)
         sent = [(b, running.keys[i:j], m[i:j]) for m in [running.key_times()] for b, i, j in chunks.slices(running.keys >> SYMBOL, n_buckets, CONTEXT_BITS)]
@@ -222,7 +222,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text: st
     def total(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         table = chunks.in_order(table)
         counts, n = answered(answers)
-        parts = words.Parts(table["body"])
+        parts = words.Parts(table["body"], lower=True)
         n = n[np.unique(parts.hashes, return_inverse=True)[1]]
         per_text = lambda x, end: np.bincount(parts.owner, weights=x, minlength=parts.n) + end
         base = lambda n: np.log10(n + 1.0) - np.log10(n_train + n_distinct + 1.0)

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.times import format_time, parse_log_time
-from ..operators import asof, geo, periods, reports, rules, visits
+from ..operators import asof, audience, geo, periods, reports, rules, visits
 from ..operators.matching import RuleBook, attach_rules, filter_matching, kind_rule_sets, tag_matches
 from ..sources.logs import read_table, typed_log
-from . import feeds
+from . import feeds, performance
 
 LOGS = ("pageviews", "site_clicks", "order_events", "touches")
 
@@ -132,6 +132,24 @@ def referrer_enrichment(spark: SparkSession, root: str) -> DataFrame:
         "iid", "ref", "ref_host", "ref_term", "terms")
 
 
+def advertiser_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Different visitors each advertiser's ads brought in over 1, 7 and 30 days, and the new ones."""
+    return audience.reach(_typed(spark, root, "touches"))
+
+
+def landing_page_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing page, the ad clicks that reach the site, leave after one page, and their wait."""
+    # Rows delivered twice are equal in every column, so they go before typing drops any.
+    touches, views = (typed_log(log, _table(spark, root, log).distinct()) for log in ("touches", "pageviews"))
+    return audience.landing_pages(touches, views)
+
+
+def ad_performance_report(spark: SparkSession, root: str) -> DataFrame:
+    """Ad clicks, the conversions they earned and order value, by day, advertiser and keyword."""
+    logs = [_table(spark, root, log) for log in LOGS]
+    return performance.ad_performance(*logs, _rules(spark, root))
+
+
 # --- rules -----------------------------------------------------------------
 
 def active_rules(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from ..functions.times import format_time, parse_log_time
 from ..operators import asof, audience, geo, periods, reports, rules, visits
 from ..operators.matching import RuleBook, attach_rules, filter_matching, kind_rule_sets, tag_matches
 from ..sources.logs import read_table, typed_log
-from . import feeds, performance
+from . import feeds, losses, performance
 
 LOGS = ("pageviews", "site_clicks", "order_events", "touches")
 
@@ -150,6 +150,12 @@ def ad_performance_report(spark: SparkSession, root: str) -> DataFrame:
     return performance.ad_performance(*logs, _rules(spark, root))
 
 
+def conversion_loss_report(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every event that matched a rule: credited, or lost and why."""
+    logs = {log: _typed(spark, root, log) for log in losses.LOG_KINDS}
+    return losses.conversion_losses(logs, _typed(spark, root, "touches"), _rules(spark, root))
+
+
 # --- rules -----------------------------------------------------------------
 
 def active_rules(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .asof import KEYS, latest_touch_second
+from .broadcast import shuffled
 
 
 def reach(touches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
@@ -50,5 +51,5 @@ def landing_pages(touches: DataFrame, pageviews: DataFrame, minutes: int = 30) -
     wait = F.timestamp_diff("SECOND", F.col("visit_ts"), F.col("conv_ts")) - 1
     visits = placed.withColumn("wait", wait).where(F.col("wait") <= 60 * minutes).groupBy(*keys, "visit_ts").agg(F.count("*").alias("pages"), F.min("wait").alias("wait"))
     clicks = touches.dropna(subset=[*keys, "visit_ts"]).select(*keys, "visit_ts", F.regexp_extract("lp", "^[^?#]*", 0).alias("landing_page"))
-    return clicks.join(visits, [*keys, "visit_ts"], "left").groupBy("adid", "landing_page").agg(
+    return clicks.join(shuffled(visits), [*keys, "visit_ts"], "left").groupBy("adid", "landing_page").agg(
         F.count("*").alias("clicks"), F.count("pages").alias("arrived"), F.count_if(F.col("pages") == 1).alias("bounced"), F.median("wait").alias("median_wait"))

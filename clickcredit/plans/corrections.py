@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.times import folder_hour
 from ..operators.asof import last_touch, latest_touch_second, within_lookback
+from ..operators.broadcast import shuffled
 from ..sources.storage import stored
 from . import feeds
 
@@ -54,7 +55,7 @@ def latest_known_touch(spots: DataFrame, touches: DataFrame, days: int) -> DataF
     calendar days before the event need be found.
     """
     visitors = spots.select("adid", "uid").distinct()
-    known = (touches.join(visitors, ["adid", "uid"], "left_semi")
+    known = (touches.join(shuffled(visitors), ["adid", "uid"], "left_semi")
              .select("adid", "uid", "visit_ts", delivery_hour("touch_dt", "touch_hr").alias("_hour"))
              .filter(F.col("_hour").isNotNull()).distinct())
     first, last = known.agg(F.min("_hour"), F.max("_hour")).first()
@@ -84,10 +85,10 @@ def late_click_corrections(logs: dict[str, DataFrame], rules: DataFrame, ip_rang
     spots = stored(final.filter(came_late).select(*SPOT).distinct(), "late-credit")
 
     earlier = latest_known_touch(spots, touches, days)
-    replaced = within_lookback(matched.join(earlier, SPOT).join(touches, ["adid", "uid", "visit_ts"]), days).filter(~came_late)
+    replaced = within_lookback(matched.join(shuffled(earlier), SPOT).join(shuffled(touches), ["adid", "uid", "visit_ts"]), days).filter(~came_late)
     # Unique visits compete within a visitor's hour, so all of its rows are looked at before and after.
-    after = final.join(spots.select("dt", "hr", "uid").distinct(), ["dt", "hr", "uid"], "left_semi")
-    before = after.join(spots, SPOT, "left_anti").unionByName(replaced)
+    after = final.join(shuffled(spots.select("dt", "hr", "uid").distinct()), ["dt", "hr", "uid"], "left_semi")
+    before = after.join(shuffled(spots), SPOT, "left_anti").unionByName(replaced)
     both = after.withColumn("_side", F.lit(1)).unionByName(before.withColumn("_side", F.lit(-1))).drop("touch_dt", "touch_hr")
     rows = feeds.finished_feeds(both, ip_ranges, geo, visit_scope=("_side", "dt", "hr"), keep_folder=True, also=["_side"])
     columns = [c for c in rows.columns if c != "_side"]

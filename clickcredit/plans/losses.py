@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.asof import KEYS, latest_touch_second, within_lookback
+from ..operators.broadcast import shuffled
 from ..operators.matching import RuleBook, kind_rule_sets, tag_matches
 from ..sources.storage import stored
 from . import feeds
@@ -33,7 +34,7 @@ def conversion_losses(logs: Mapping[str, DataFrame], touches: DataFrame, rules:
     first = clicks.groupBy(*KEYS).agg(F.min("visit_ts").alias("first_ts"))
     seconds = events.select(*KEYS, "conv_ts").dropna().distinct()
     recent = within_lookback(latest_touch_second(seconds, clicks, out="visit_ts", within_days=days), days)
-    judged = events.join(first, [*KEYS], "left").join(recent, [*KEYS, "conv_ts"], "left")
+    judged = events.join(shuffled(first), [*KEYS], "left").join(shuffled(recent), [*KEYS, "conv_ts"], "left")
     outcome = (F.when(F.col("conv_ts").isNull(), "bad_time").when(F.col("uid").isNull(), "no_visitor").when(F.col("first_ts").isNull(), "no_click")
                .when(F.col("first_ts") >= F.col("conv_ts"), "no_earlier_click").when(F.col("visit_ts").isNull(), "click_too_old").otherwise("credited"))
     code = F.coalesce(*[F.when(F.col("kind") == kind, short) for kind, short in feeds.KIND_CODES.items()])

@@ -7,8 +7,9 @@ documents agree at a place with a probability equal to their weighted Jaccard si
 that can still lower a signature are drawn. Signatures are cut in bands. Of the documents that share a
 band, each is compared with the most popular one, which is the middle of a family of copies, and not
 with all others; the comparison is exact, on the shingle counts. Texts that share bands but stay in different
-groups are then compared with their neighbours, in turns, until a turn joins no more groups. This is
-not every pair, so in a dense family a link just over the threshold can be missed.
+groups are then compared with their neighbours, in a few turns. Last come all pairs that share a band and are still in
+different groups, but for those that upper bounds on their common shingles rule out. So no link between texts that share
+a band is missed; two texts just at a threshold of 0.8 share none in about 6 of 100,000 cases.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ from clickcredit.operators.broadcast import checked_broadcast
 BANDS, ROWS = 32, 6
 PLACES = BANDS * ROWS
 DRAWS = 1 << 15
-LEAST_TURNS = 3
+#: Turns with neighbours, before all pairs that are left.
+TURNS = 3
+#: Parts that a text's shingles are counted by, and texts of a band that are compared in one go.
+PLACED, BLOCK = 128, 4096
 LEVEL, TURN, PAIR = (np.uint64(x) for x in (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5))
 NO_ID = (1 << 63) - 1
 
@@ -116,6 +120,65 @@ def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = batch.slice(len(batch) - 1) if len(batch) else last
 
 
+def held(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of each text, with the number of them; a repeated one has a hash of its own each time."""
+    for batch in chunks.small_batches(batches, "body", chunks.CHUNK_BYTES // 4):
+        owner, items, count = shingles(words.Parts(batch.column("body")), size)
+        every = np.repeat(np.arange(len(items)), count)
+        time = np.arange(len(every)) - np.repeat(np.cumsum(count) - count, count)
+        owner, hashed = owner[every], words.mixed(items[every] + TURN * time.astype(np.uint64))
+        n = np.bincount(owner, minlength=len(batch))[owner]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(owner)) for c in ("text", "doc", "group")), pa.array(n), pa.array(hashed.view(np.int64))],
+                                         names=["text", "doc", "group", "n", "shingle"])
+
+
+def counted_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of each text's listed shingles are in each part."""
+    for batch in batches:
+        places = batch.column("places")
+        owner = np.repeat(np.arange(len(batch)), pa.compute.list_value_length(places).to_numpy())
+        counts = np.bincount(owner * PLACED + places.flatten().to_numpy(), minlength=len(batch) * PLACED).astype(np.int32).reshape(-1, PLACED)
+        yield pa.RecordBatch.from_arrays([batch.column("text"), pa.array(counts.sum(axis=1, dtype=np.int64)), pa.array([x.tobytes() for x in counts], pa.binary())],
+                                         names=["text", "common", "counts"])
+
+
+def possible(key: tuple, table: pa.Table, threshold: float) -> pa.Table:
+    """Pairs from two blocks of a band that are in different groups and may have enough shingles in common."""
+    _, low, high = (x.as_py() for x in key)
+    doc, group, n, most, block = (table[c].to_numpy() for c in ("doc", "group", "n", "most", "block"))
+    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), dtype=np.int32).reshape(-1, PLACED)
+    others, found = np.flatnonzero(block == high), [np.zeros((2, 0), dtype=np.int64)]
+    for i in np.flatnonzero(block == low):
+        other = others[others > i] if low == high else others
+        other = other[(group[other] != group[i]) & (n[other] <= most[i]) & (n[i] <= most[other])]
+        common = np.minimum(counts[other], counts[i]).sum(axis=1)
+        other = other[common * (1 + threshold) >= threshold * (n[i] + n[other]) - 1e-6]
+        found.append(np.stack([np.full(len(other), doc[i]), doc[other]]))
+    a, b = np.concatenate(found, axis=1)
+    return pa.table({"a": a, "b": b})
+
+
+def possible_pairs(texts: DataFrame, grouped: DataFrame, threshold: float, size: int) -> DataFrame:
+    """All pairs `a`, `b` that share a band and are in different groups, but for those that can't be similar.
+
+    `grouped` has the `key`, `doc` and `group` of each text in each band. Similar texts have at least
+    threshold / (1 + threshold) of their shingles, taken together, in common. A shingle that only one group
+    has can't be common to two; the others are counted by parts, and the smaller counts bound what is common.
+    """
+    members = grouped.select("doc", "group").distinct()
+    every = stored(texts.join(members, "doc").withColumn("text", F.xxhash64("doc", "body")).mapInArrow(lambda b: held(b, size), "text long, doc long, group long, n long, shingle long"), "shingles")
+    several = every.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most").select("shingle")
+    places = every.select("text", "shingle").join(several, "shingle").groupBy("text").agg(F.collect_list(F.pmod("shingle", F.lit(PLACED)).cast("int")).alias("places"))
+    most = F.col("common") * ((1 + threshold) / threshold) - F.col("n") + 1e-6
+    profiles = (places.mapInArrow(counted_places, "text long, common long, counts binary").join(every.select("text", "doc", "group", "n").distinct(), "text")
+                .withColumn("most", most).where(F.col("most") >= threshold * F.col("n")).drop("text", "common"))
+    placed = stored(grouped.select("key", "doc").join(profiles, "doc"), "profiles")
+    blocks = placed.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("group").alias("least"), F.max("group").alias("last")).where("least != last").select("key", "blocks")
+    cut = placed.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    both = cut.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc", "group", "n", "most", "block", "counts")
+    return both.groupBy("key", "low", "high").applyInArrow(lambda key, table: possible(key, table, threshold), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document id, with `class_id`: the smallest id among its copies and near copies.
 
@@ -165,11 +228,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_c
                 links = links.join(group.select(F.col("id").alias(end), "group"), end).drop(end).withColumnRenamed("group", end)
             wider = groups(links).select(F.col("id").alias("group"), F.col("group").alias("wider"))
             group = stored(group.join(wider, "group", "left").select("id", F.coalesce("wider", "group").alias("group")), "groups")
-        elif turn >= LEAST_TURNS:
+        if turn > TURNS:
             break
         turn += 1
         # Then, of the texts of a band, those from different groups that agree in further bands too, and so
-        # stand next to each other. Each turn takes other bands, until a turn joins no more groups.
+        # stand next to each other. Each turn takes other bands; the last one takes all pairs that are left.
         # Bands whose texts are all in one group are settled, and left out.
         further = [F.element_at("keys", (turn * step) % BANDS + 1).alias(f"k{i}") for i, step in enumerate((1, 2, 3))]
         # Texts are joined with their groups before their bands become rows.
@@ -179,6 +242,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_c
         grouped = stored(grouped.join(several, "key", "left_semi"), "open-bands")
         if grouped.isEmpty():
             break
+        if turn > TURNS:
+            pairs = not_yet(possible_pairs(texts, grouped, threshold, size))
+            continue
         ordered = grouped.repartitionByRange("key", "k0", "k1", "k2", "doc").sortWithinPartitions("key", "k0", "k1", "k2", "doc")
         pairs = not_yet(ordered.select("key", "doc", "group").mapInArrow(neighbours, "a long, b long"))
     classes = distinct.select(*alike, "rep").join(group, F.col("rep") == F.col("id"), "left").select(*alike, F.coalesce("group", "rep").alias("class"))

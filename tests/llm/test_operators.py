@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -139,6 +140,28 @@ def test_near_duplicates_find_copies_and_leave_others(frame):
     assert all(out[i]["class_id"] == i for i in range(4, 20))
 
 
+def test_near_duplicates_miss_no_link_in_a_dense_family(frame, monkeypatch):
+    # Small blocks, so that bands are compared in several.
+    monkeypatch.setattr(near_dup, "BLOCK", 40, raising=False)
+    rng = random.Random(3)
+    base, texts = [f"w{i}" for i in range(160)], []
+    for _ in range(300):
+        words = list(base)
+        for at in rng.sample(range(0, 160, 8), 5):
+            words[at] = f"x{rng.randrange(2)}"
+        texts.append(" ".join(words))
+    held = [Counter(tuple(w[i : i + 5]) for i in range(156)) for w in map(str.split, texts)]
+    classes = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        common = sum((held[a] & held[b]).values())
+        if classes[a] != classes[b] and common >= 0.8 * (312 - common):
+            low, high = sorted((classes[a], classes[b]))
+            classes = [low if c == high else c for c in classes]
+    assert len(set(classes)) == 161
+    out = by_id(near_dup.near_duplicates(frame(list(enumerate(texts)))))
+    assert [out[i]["class_id"] for i in range(len(texts))] == classes
+
+
 def test_secrets_of_known_form_and_random_tokens(frame):
     # All credentials here are made up for the test.
     token = "q7Zt0Xk9VbR3mLw8PsY2hNc5JfGd4TaE"

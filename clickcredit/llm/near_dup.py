@@ -158,6 +158,11 @@ def possible(key: tuple, table: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
+def texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The texts of stored `members`, a `doc` and `group` each. While those are few, the texts are not shuffled."""
+    return texts.join(checked_broadcast(members), "doc")
+
+
 def possible_pairs(texts: DataFrame, grouped: DataFrame, threshold: float, size: int) -> DataFrame:
     """All pairs `a`, `b` that share a band and are in different groups, but for those that can't be similar.
 
@@ -165,8 +170,8 @@ def possible_pairs(texts: DataFrame, grouped: DataFrame, threshold: float, size:
     threshold / (1 + threshold) of their shingles, taken together, in common. A shingle that only one group
     has can't be common to two; the others are counted by parts, and the smaller counts bound what is common.
     """
-    members = grouped.select("doc", "group").distinct()
-    every = stored(texts.join(members, "doc").withColumn("text", F.xxhash64("doc", "body")).mapInArrow(lambda b: held(b, size), "text long, doc long, group long, n long, shingle long"), "shingles")
+    members = stored(grouped.select("doc", "group").distinct(), "group-members")
+    every = stored(texts_of(texts, members).withColumn("text", F.xxhash64("doc", "body")).mapInArrow(lambda b: held(b, size), "text long, doc long, group long, n long, shingle long"), "shingles")
     several = every.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most").select("shingle")
     places = every.select("text", "shingle").join(several, "shingle").groupBy("text").agg(F.collect_list(F.pmod("shingle", F.lit(PLACED)).cast("int")).alias("places"))
     most = F.col("common") * ((1 + threshold) / threshold) - F.col("n") + 1e-6

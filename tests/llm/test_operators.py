@@ -162,6 +162,22 @@ def test_near_duplicates_miss_no_link_in_a_dense_family(frame, monkeypatch):
     assert [out[i]["class_id"] for i in range(len(texts))] == classes
 
 
+def test_near_duplicates_shuffle_no_text_to_look_up_few_groups(spark, frame, monkeypatch):
+    steps, stored = {}, near_dup.stored
+    monkeypatch.setattr(near_dup, "stored", lambda df, name: stored(steps.setdefault(name, df), name))
+    texts = frame([(1, "one two"), (2, "one three"), (3, "four")], "doc long, body string")
+    grouped = frame([(7, 1, 1), (7, 2, 2)], "key long, doc long, group long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near_dup.possible_pairs(texts, grouped, 0.8, 5)
+        plan = steps["shingles"]._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {r["doc"] for r in steps["shingles"].collect()} == {1, 2}
+
+
 def test_secrets_of_known_form_and_random_tokens(frame):
     # All credentials here are made up for the test.
     token = "q7Zt0Xk9VbR3mLw8PsY2hNc5JfGd4TaE"

@@ -1,9 +1,11 @@
-"""Streams: late rows correct stored windows, and hours recomputed to nothing disappear."""
+"""Streams: late rows correct stored windows, hours recomputed to nothing disappear, batches keep to their log."""
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from clickcredit.plans import feeds
 from clickcredit.plans.runs import select_hours
 from clickcredit.sources.logs import read_table, typed_log
 from clickcredit.streaming import conversions, visits
@@ -54,3 +56,18 @@ def test_hour_recomputed_to_nothing_disappears(spark, small_tables, scratch):
 
     assert arrive(views, rules) > 0
     assert arrive(views.limit(1), rules.withColumn("status", F.lit(0))) == 0
+
+
+@pytest.mark.parametrize("source, kinds", [("site_clicks", ["cl"]), ("order_events", ["cv"])])
+def test_batch_is_planned_for_its_own_log(spark, small_tables, monkeypatch, source, kinds):
+    logs = {t: typed_log(t, read_table(spark, small_tables, t)) for t in ("pageviews", "site_clicks", "order_events", "touches")}
+    logs[source] = logs[source].withColumns({"dt": F.lit("20240515"), "hr": F.lit(10)})
+    lookups = [read_table(spark, small_tables, t) for t in ("conv_rules", "ip_ranges", "geo_names")]
+    every = feeds.all_feeds(logs["pageviews"], logs["site_clicks"], logs["order_events"], logs["touches"], *lookups, keep_folder=True)
+    expected = every.filter(F.col("kind").isin(kinds))
+    matched, match = [], feeds.matched_events
+    monkeypatch.setattr(feeds, "matched_events", lambda events, name, *more, **kw: matched.append(name) or match(events, name, *more, **kw))
+    rows = conversions.hour_batch(spark, source, [("20240515", 10)], lambda source, hours: logs[source], logs["touches"], *lookups)
+    assert matched == [source]
+    assert rows.schema.names == every.schema.names
+    assert sorted(map(str, rows.collect())) == sorted(map(str, expected.collect())) != []
